@@ -1,0 +1,92 @@
+"""Ranking a link graph: fixed iteration counts, threshold stops and the fixed point."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkrank.operators.graph import collapse_edges, initial_state
+from linkrank.operators.iterate import RankLoopResult, StateHook, run_rank_loop, validate_parameters
+
+
+def pagerank(
+    spark: SparkSession,
+    links: DataFrame,
+    damping: float = 0.85,
+    max_iter: int = 5,
+    min_diff: float = 0.01,
+    *,
+    on_state: StateHook | None = None,
+    hot_threshold: int | None = None,
+) -> RankLoopResult:
+    """Rank the pages of ``links`` (``src``, ``dst``; one row per link).
+
+    Starts from rank 1.0 for every page with an out-link and repeats the damped update
+    until ``delta < min_diff`` or ``max_iter`` updates. ``min_diff <= 0`` gives exactly
+    ``max_iter`` updates; ``max_iter = 0`` returns the initial state.
+    """
+    validate_parameters(damping, max_iter, min_diff)
+    edges = collapse_edges(links)
+    return run_rank_loop(
+        spark,
+        edges,
+        initial_state(edges),
+        damping=damping,
+        max_iter=max_iter,
+        min_diff=min_diff,
+        on_state=on_state,
+        hot_threshold=hot_threshold,
+    )
+
+
+def fixed_point_stop(damping: float, rel_tol: float) -> float:
+    """The ``delta`` below which every rank is within ``rel_tol`` of the fixed point.
+
+    The update is a contraction with factor ``d`` in the L1 norm (each page passes on
+    at most its rank), so after an update with change ``delta`` the L1 distance to the
+    fixed point is at most ``d / (1 - d) * delta``; every fixed-point rank is at least
+    ``1 - d``, which turns the L1 bound into a bound on each page's relative error. Half
+    of the tolerance is kept as a margin for rounding.
+    """
+    if not 0.0 <= damping < 1.0:
+        raise ValueError("the fixed point needs 0 <= damping < 1")
+    if damping == 0.0:
+        return float("inf")
+    return 0.5 * rel_tol * (1.0 - damping) ** 2 / damping
+
+
+def fixed_point_ranks(
+    spark: SparkSession,
+    links: DataFrame,
+    damping: float = 0.85,
+    rel_tol: float = 1e-6,
+    start: DataFrame | None = None,
+    max_iter: int = 10_000,
+) -> RankLoopResult:
+    """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
+
+    ``start`` optionally gives ``(id, rank)`` to start from (a warm start); pages of the
+    graph missing from it start at 1.0, and the result does not depend on it.
+    """
+    edges = collapse_edges(links)
+    state = active_state(edges, start)
+    return run_rank_loop(
+        spark,
+        edges,
+        state,
+        damping=damping,
+        max_iter=max_iter,
+        min_diff=fixed_point_stop(damping, rel_tol),
+    )
+
+
+def active_state(edges: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """``(id, rank, out_degree)`` for every page in the graph, ranks from ``start`` or 1.0."""
+    sources = edges.groupBy("src").agg(F.sum("mult").alias("out_degree")).withColumnRenamed("src", "id")
+    targets = edges.select(F.col("dst").alias("id"), F.lit(0).cast("long").alias("out_degree"))
+    pages = sources.unionByName(targets).groupBy("id").agg(F.max("out_degree").alias("out_degree"))
+    if start is None:
+        return pages.withColumn("rank", F.lit(1.0))
+    return pages.join(start.select("id", F.col("rank").alias("_start")), "id", "left").select(
+        "id", F.coalesce(F.col("_start"), F.lit(1.0)).alias("rank"), "out_degree"
+    )
