@@ -229,3 +229,128 @@ def rank_growth_mid_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return after.join(before, "id", "left").select(
         "id", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("change")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The iteration
+# is unrolled: r<k> is the rank vector after k updates and d<k> its total change.
+
+
+def unrolled_ranks_sql(iterations: int, damping: float = DAMPING, links: str = "web_links") -> str:
+    """CTEs ``links, deg, active, r0..r<n>, d1..d<n>`` of the damped update, unrolled."""
+    base = f"(1 - {damping!r}::DOUBLE)"
+    ctes = [
+        f"links AS (SELECT src, dst FROM {links} WHERE dst IS NOT NULL)",
+        "deg AS MATERIALIZED (SELECT src, count(*) AS od FROM links GROUP BY src)",
+        "active AS MATERIALIZED (SELECT src AS id FROM links UNION SELECT dst FROM links)",
+        "r0 AS MATERIALIZED (SELECT src AS id, 1.0::DOUBLE AS rank FROM deg)",
+    ]
+    for k in range(1, iterations + 1):
+        ctes.append(
+            f"r{k} AS MATERIALIZED (SELECT a.id, {base} + {damping!r}::DOUBLE * coalesce(c.inflow, 0) AS rank "
+            f"FROM active a LEFT JOIN (SELECT l.dst, sum(p.rank / g.od) AS inflow FROM links l "
+            f"JOIN deg g USING (src) JOIN r{k - 1} p ON p.id = l.src GROUP BY l.dst) c ON c.dst = a.id)"
+        )
+        ctes.append(
+            f"d{k} AS (SELECT {k} AS iteration, coalesce(sum(abs(n.rank - coalesce(o.rank, 0))), 0)::DOUBLE AS delta "
+            f"FROM r{k} n LEFT JOIN r{k - 1} o USING (id))"
+        )
+    return "WITH " + ",\n".join(ctes)
+
+
+def _deltas(iterations: int) -> str:
+    return " UNION ALL ".join(f"SELECT * FROM d{k}" for k in range(1, iterations + 1))
+
+
+def _stop(iterations: int, threshold: float) -> str:
+    return f"(SELECT coalesce(min(iteration), {iterations}) FROM ({_deltas(iterations)}) WHERE delta < {threshold!r})"
+
+
+_URLS = """(SELECT page_id AS id, url FROM web_nodes QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY decl_seq DESC) = 1)"""
+
+RANK_FIVE_ITERATIONS_SQL = unrolled_ranks_sql(5) + "\nSELECT id, rank FROM r5"
+
+CONVERGENCE_TRACE_SQL = (
+    unrolled_ranks_sql(5) + f"\nSELECT iteration::INT AS iteration, delta FROM ({_deltas(5)}) WHERE iteration <= {_stop(5, 0.01)}"
+)
+
+RANK_UNTIL_THRESHOLD_SQL = (
+    unrolled_ranks_sql(50)
+    + "\nSELECT id, rank, iteration::INT AS iteration FROM ("
+    + " UNION ALL ".join(f"SELECT {k} AS iteration, id, rank FROM r{k}" for k in range(1, 51))
+    + f") WHERE iteration = {_stop(50, 0.01)}"
+)
+
+STOP_ITERATION_BY_THRESHOLD_SQL = (
+    unrolled_ranks_sql(50)
+    + f",\nt AS (SELECT * FROM ({_deltas(50)}))"
+    + "\nSELECT theta, coalesce(min(iteration) FILTER (WHERE delta < theta), 50)::INT AS iteration,"
+    + " arg_min(delta, iteration) FILTER (WHERE delta < theta OR iteration = 50) AS delta"
+    + " FROM t, (VALUES (1000.0::DOUBLE), (100.0), (10.0), (1.0), (0.1), (0.01)) v(theta) GROUP BY theta"
+)
+
+RANK_MASS_BY_ITERATION_SQL = (
+    unrolled_ranks_sql(5)
+    + "\nSELECT iteration::INT AS iteration, count(*) AS pages, sum(rank) AS total_rank,"
+    + " coalesce(sum(rank) FILTER (WHERE id NOT IN (SELECT src FROM deg)), 0) AS dangling_rank FROM ("
+    + " UNION ALL ".join(f"SELECT {k} AS iteration, id, rank FROM r{k}" for k in range(0, 6))
+    + ") GROUP BY iteration"
+)
+
+RANKED_PAGES_WITH_URLS_SQL = (
+    unrolled_ranks_sql(5) + f"\nSELECT r5.id, u.url, r5.rank FROM r5 LEFT JOIN {_URLS} u USING (id)"
+)
+
+TOP_RANKED_PAGES_SQL = (
+    unrolled_ranks_sql(5)
+    + f"\nSELECT (row_number() OVER (ORDER BY r5.rank DESC, r5.id))::INT AS place, r5.id, u.url, r5.rank"
+    + f" FROM r5 LEFT JOIN {_URLS} u USING (id) ORDER BY r5.rank DESC, r5.id LIMIT 10"
+)
+
+SORTED_RANKING_SQL = (
+    unrolled_ranks_sql(5)
+    + f"\nSELECT row_number() OVER (ORDER BY r5.rank DESC, r5.id) AS place, r5.id, u.url, r5.rank"
+    + f" FROM r5 LEFT JOIN {_URLS} u USING (id)"
+)
+
+UNRESOLVED_RANKED_PAGES_SQL = f"""
+WITH links AS (SELECT src, dst FROM web_links WHERE dst IS NOT NULL),
+active AS (SELECT src AS id FROM links UNION SELECT dst FROM links),
+cur AS (SELECT page_id AS id, url FROM web_nodes QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY decl_seq DESC) = 1)
+SELECT a.id, CASE WHEN c.id IS NULL THEN 'undeclared' ELSE 'null_url' END AS cause,
+  (SELECT count(*) FROM links l WHERE l.dst = a.id) AS in_links,
+  (SELECT count(*) FROM links l WHERE l.src = a.id) AS out_links
+FROM active a LEFT JOIN cur c USING (id) WHERE c.url IS NULL
+"""
+
+_HOST = (
+    "CASE WHEN strpos(lower(trim(url)), '://') > 0 THEN regexp_replace("
+    "regexp_extract(lower(trim(url)), '://([^/?#]*)', 1), ':[0-9]*$', '') END"
+)
+
+RANK_BY_HOST_SQL = (
+    unrolled_ranks_sql(5)
+    + f",\nh AS (SELECT r5.id, r5.rank, {_HOST} AS host FROM r5 LEFT JOIN {_URLS} u USING (id))"
+    + "\nSELECT host, count(*) AS pages, sum(rank) AS total_rank, max(rank) AS best_rank,"
+    + " arg_min(id, (-rank, id)) AS best_page FROM h GROUP BY host"
+)
+
+TOP_PAGES_PER_HOST_SQL = (
+    unrolled_ranks_sql(5)
+    + f",\nh AS (SELECT r5.id, u.url, r5.rank, {_HOST} AS host FROM r5 LEFT JOIN {_URLS} u USING (id))"
+    + "\nSELECT host, place::INT AS place, id, url, rank FROM (SELECT *, row_number() OVER"
+    + " (PARTITION BY host ORDER BY rank DESC, id) AS place FROM h WHERE host IS NOT NULL) WHERE place <= 3"
+)
+
+HOST_LINKS_SQL = f"""
+WITH hosts AS (SELECT id, {_HOST} AS host FROM {_URLS} u),
+l AS (SELECT s.host AS src_host, d.host AS dst_host, w.src, w.dst FROM web_links w
+      JOIN hosts s ON s.id = w.src JOIN hosts d ON d.id = w.dst
+      WHERE w.dst IS NOT NULL AND s.host IS NOT NULL AND d.host IS NOT NULL)
+SELECT src_host, dst_host, count(*) AS links, count(DISTINCT (src, dst)) AS distinct_pairs FROM l GROUP BY 1, 2
+"""
+
+DAMPING_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({unrolled_ranks_sql(5, d)} SELECT {d!r}::DOUBLE AS damping, id, rank,"
+    f" row_number() OVER (ORDER BY rank DESC, id) AS place FROM r5)"
+    for d in (0.5, 0.85, 0.95)
+)
