@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.urls import url_host
 from linkrank.operators.graph import link_rows
 from linkrank.operators.ordering import top_per_group
-from linkrank.operators.ranking import RANK_ORDER
+from linkrank.operators.ranking import rank_order
 
 
 def with_host(ranking: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def rank_by_host(ranking: DataFrame) -> DataFrame:
 def top_pages_per_host(ranking: DataFrame, n: int = 3) -> DataFrame:
     """``(host, place, id, url, rank)``: the ``n`` best pages of every non-null host."""
     hosted = with_host(ranking).where(F.col("host").isNotNull())
-    best = top_per_group(hosted, ["host"], list(RANK_ORDER), n)
+    best = top_per_group(hosted, ["host"], rank_order(), n)
     return best.select("host", F.col("place").cast("int").alias("place"), "id", "url", "rank")
 
 

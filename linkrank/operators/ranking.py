@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.ordering import top_n, with_place
 
-RANK_ORDER: tuple[Column, ...] = (F.col("rank").desc(), F.col("id").asc())
+
+def rank_order() -> list[Column]:
+    """Descending rank, ties by ascending id."""
+    return [F.col("rank").desc(), F.col("id").asc()]
 
 
 def current_urls(web_nodes: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ def attach_urls(ranks: DataFrame, urls: DataFrame, on_missing: str = "null") ->
 
 def sort_ranking(ranking: DataFrame) -> DataFrame:
     """All pages in descending rank, ties by ascending id, with ``place`` = 1, 2, ..."""
-    return with_place(ranking, RANK_ORDER)
+    return with_place(ranking, rank_order())
 
 
 def top_pages(ranking: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best pages (descending rank, ties by ascending id), ``place`` = 1..n."""
-    return top_n(ranking, RANK_ORDER, n).withColumn("place", F.col("place").cast("int"))
+    return top_n(ranking, rank_order(), n).withColumn("place", F.col("place").cast("int"))

@@ -104,7 +104,7 @@ def damping_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, edges, state, damping="damping", max_iter=ITERATIONS, min_diff=0.0, keys=["damping"]
     )
     ranks = res.ranks.select("damping", "id", "rank")
-    return with_place(ranks, list(ranking.RANK_ORDER), keys=["damping"])
+    return with_place(ranks, ranking.rank_order(), keys=["damping"])
 
 
 def rank_mass_by_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
