@@ -12,11 +12,13 @@ Plan of one iteration
 ---------------------
 * The state ``(keys, id, rank, out_degree)`` is read from the previous iteration's
   Parquet files, so lineage never grows and a lost executor only re-runs one step.
-* Edges are split once by source. *Cold* sources (at most half an average partition of
-  targets each) are hash-partitioned by ``(edge_keys, src)`` and checkpointed, so each
-  iteration shuffles only the small state to meet them. *Hot* sources, whose number is
-  bounded by ``edges / hot_threshold``, keep the edges where the scan put them and
-  receive their shares through a broadcast of at most that many rows per run.
+* When the state's files are small enough (checked against the session's broadcast
+  threshold before every iteration), all senders are broadcast to the edges in place.
+* Otherwise edges are split once by source. *Cold* sources (at most half an average
+  partition of targets each) are hash-partitioned by ``(edge_keys, src)`` and persisted,
+  so each iteration shuffles only the small state to meet them. *Hot* sources, whose
+  number is bounded by ``edges / hot_threshold``, keep the edges where the scan put them
+  and receive their shares through a broadcast of at most that many rows per run.
 * Contributions and the previous state are unioned and reduced by one ``groupBy(keys,
   id)``; partial aggregation absorbs pages with huge in-degree, and the same pass yields
   the previous rank needed for ``delta``.
@@ -37,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from linkrank.session import remove_own_tree, scratch_dir
+from linkrank.session import broadcast_limit, path_bytes, remove_own_tree, scratch_dir
 
 # A hot source is one that alone holds more than this share of an average partition.
 HOT_SHARE_OF_PARTITION = 0.5
@@ -155,8 +157,15 @@ def tag_hot(state: DataFrame, prepared: PreparedEdges) -> DataFrame:
     )
 
 
-def contributions(state: DataFrame, prepared: PreparedEdges, keys: Sequence[str]) -> DataFrame:
-    """``(keys, id, inflow)``: one share per collapsed edge, weighted by multiplicity."""
+def contributions(
+    state: DataFrame, prepared: PreparedEdges, keys: Sequence[str], broadcast_state: bool = False
+) -> DataFrame:
+    """``(keys, id, inflow)``: one share per collapsed edge, weighted by multiplicity.
+
+    ``broadcast_state`` (set only after checking the state's size) ships all senders to
+    every edge partition in one broadcast join; otherwise hot senders are broadcast (a
+    bounded set) and cold ones meet their pre-partitioned edges in a shuffle join.
+    """
     join_cols = [*prepared.edge_keys, "src"]
     state = tag_hot(state, prepared)
     senders = state.where(F.col("out_degree") > 0).select(
@@ -166,6 +175,9 @@ def contributions(state: DataFrame, prepared: PreparedEdges, keys: Sequence[str]
         "hot",
     )
     out = [*keys, F.col("dst").alias("id"), (F.col("share") * F.col("mult")).alias("inflow")]
+    if broadcast_state:
+        edges = prepared.cold if prepared.hot is None else prepared.cold.unionByName(prepared.hot)
+        return edges.join(F.broadcast(senders.drop("hot")), join_cols).select(*out)
     if prepared.hot_sources is None:
         return senders.drop("hot").join(prepared.cold, join_cols).select(*out)
     cold = senders.where(~F.col("hot")).drop("hot").join(prepared.cold, join_cols).select(*out)
@@ -180,6 +192,7 @@ def rank_update(
     prepared: PreparedEdges,
     damping: float | str,
     keys: Sequence[str] = (),
+    broadcast_state: bool = False,
 ) -> DataFrame:
     """One synchronous update: ``(keys, id, rank, out_degree, hot, diff)``.
 
@@ -188,7 +201,7 @@ def rank_update(
     """
     keys = list(keys)
     state = tag_hot(state, prepared)
-    contrib = contributions(state, prepared, keys).select(
+    contrib = contributions(state, prepared, keys, broadcast_state).select(
         *keys,
         "id",
         "inflow",
@@ -280,6 +293,16 @@ def run_rank_loop(
         prepared.release()
 
 
+# Parquet state files expand several times when decoded into a hash relation.
+DECODED_SIZE_FACTOR = 4
+
+
+def _fits_broadcast(spark: SparkSession, workdir: str, step: int) -> bool:
+    """Whether the state written at ``step`` is small enough to broadcast, by file size."""
+    limit = broadcast_limit(spark)
+    return limit > 0 and path_bytes(spark, _state_path(workdir, step)) * DECODED_SIZE_FACTOR <= limit
+
+
 def _state_path(workdir: str, step: int) -> str:
     return f"{workdir}/state/step={step:05d}"
 
@@ -299,22 +322,40 @@ def _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, o
     cur = _write_state(spark, tag_hot(state.select("id", "rank", "out_degree"), prepared), workdir, 0)
     if on_state:
         on_state(0, cur)
+    # delta >= 0, so a threshold <= 0 can never stop the loop early: then the deltas are
+    # not needed while iterating, every state is kept and the trace is read from them
+    # afterwards in one pass, only if asked for.
+    fixed_count = min_diff <= 0
     trace: list[tuple[int, float]] = []
     step = 0
     while step < max_iter:
         step += 1
-        cur_next = _write_state(spark, rank_update(cur, prepared, damping), workdir, step)
-        delta = cur_next.agg(F.sum("diff")).first()[0] or 0.0
-        trace.append((step, float(delta)))
+        small = _fits_broadcast(spark, workdir, step - 1)
+        cur_next = _write_state(spark, rank_update(cur, prepared, damping, (), small), workdir, step)
         if on_state:
             on_state(step, cur_next)
+        cur = cur_next
+        if fixed_count:
+            continue
+        delta = cur_next.agg(F.sum("diff")).first()[0] or 0.0
+        trace.append((step, float(delta)))
         # Nothing refers to the previous state any more: the new one was read from disk.
         remove_own_tree(spark, _state_path(workdir, step - 1))
-        cur = cur_next
         if delta < min_diff:
             break
     ranks = cur.select("id", "rank", "out_degree", F.lit(step).alias("iteration"))
-    trace_df = spark.createDataFrame(trace, _TRACE_SCHEMA)
+    if fixed_count and step > 0:
+        per_step = [
+            spark.read.parquet(_state_path(workdir, k)).agg(
+                F.lit(k).alias("iteration"), F.coalesce(F.sum("diff"), F.lit(0.0)).alias("delta")
+            )
+            for k in range(1, step + 1)
+        ]
+        trace_df = per_step[0]
+        for df in per_step[1:]:
+            trace_df = trace_df.unionByName(df)
+    else:
+        trace_df = spark.createDataFrame(trace, _TRACE_SCHEMA)
     return RankLoopResult(ranks, trace_df, workdir, step)
 
 
@@ -342,10 +383,7 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
     if on_state:
         on_state(0, cur)
     status_root = f"{workdir}/status"
-    done_root = f"{workdir}/done"
     # Runs whose cap is already reached finish at their start state.
-    finished0 = groups.where(F.col("start") >= F.col("max_iter")).select(*keys, F.col("start").alias("iteration"))
-    finished0.write.parquet(f"{done_root}/step=00000")
     running = groups.where(F.col("start") < F.col("max_iter"))
     n_groups = groups.count()
     n_running = running.count()
@@ -354,7 +392,8 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
     step = 0
     while n_running > 0:
         step += 1
-        nxt = _write_state(spark, rank_update(cur, prepared, damping, keys), workdir, step)
+        small = _fits_broadcast(spark, workdir, step - 1)
+        nxt = _write_state(spark, rank_update(cur, prepared, damping, keys, small), workdir, step)
         if on_state:
             on_state(step, nxt)
         deltas = nxt.groupBy(*keys).agg(F.sum("diff").alias("delta"))
@@ -372,7 +411,6 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
         status_path = f"{status_root}/step={step:05d}"
         status.write.parquet(status_path)
         status = spark.read.parquet(status_path)
-        status.where("stopped").select(*keys, "iteration").write.parquet(f"{done_root}/step={step:05d}")
         running = status.where(~F.col("stopped")).select(*keys, "start", "max_iter", "min_diff")
         n_before = n_running
         n_running = running.count()
@@ -386,7 +424,10 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
             cur = nxt
     pieces = []
     for s in finished_steps:
-        done = spark.read.parquet(f"{done_root}/step={s:05d}")
+        if s == 0:
+            done = groups.where(F.col("start") >= F.col("max_iter")).select(*keys, F.col("start").alias("iteration"))
+        else:
+            done = spark.read.parquet(f"{status_root}/step={s:05d}").where("stopped").select(*keys, "iteration")
         piece = spark.read.parquet(_state_path(workdir, s)).join(done, keys)
         pieces.append(piece.select(*state_cols, "iteration"))
     ranks = pieces[0]

@@ -54,3 +54,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast join threshold in bytes (``-1`` when broadcasts are off)."""
+    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())

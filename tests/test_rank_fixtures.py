@@ -110,12 +110,21 @@ def test_orphan_state_row_is_dropped_by_a_step(spark):
     assert close(rank_delta(state, nxt).first().delta, 1.85)
 
 
-def test_hot_split_gives_the_same_ranks(spark):
+@pytest.mark.parametrize("broadcasts", ["on", "off"])
+def test_hot_split_gives_the_same_ranks(spark, broadcasts):
     pairs = [(1, i) for i in range(2, 60)] + [(i, (i * 7) % 59 + 1) for i in range(2, 60)] + [(3, 1), (3, 1)]
-    plain = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=10**9).ranks)
-    split = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=3).ranks)
-    assert plain.keys() == split.keys()
-    assert all(close(plain[k], split[k], 1e-12) for k in plain)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if broadcasts == "off":
+        # With broadcasts off the state always takes the shuffle join path.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=10**9).ranks)
+        split = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=3).ranks)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    want = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 4, 0.0).ranks)
+    assert plain.keys() == split.keys() == want.keys()
+    assert all(close(plain[k], split[k], 1e-12) and close(want[k], split[k], 1e-12) for k in plain)
 
 
 def test_grouped_runs_match_single_runs(spark):
