@@ -268,6 +268,7 @@ def run_rank_loop(
     workdir: str | None = None,
     hot_threshold: int | None = None,
     on_state: StateHook | None = None,
+    steps_per_pass: int = 1,
 ) -> RankLoopResult:
     """Iterate the damped update from ``state`` over collapsed ``edges``.
 
@@ -276,6 +277,9 @@ def run_rank_loop(
     with ``edges``); ``damping`` may name a key column; ``runs`` may give per-run
     ``(keys, start, max_iter, min_diff)`` (``start`` = iteration number of ``state``).
     ``on_state(step, df)`` is called with each computed state, e.g. to save it as text.
+    ``steps_per_pass > 1`` (single run only) chains that many updates per written state
+    and tests ``min_diff`` on the last of them: for stop rules that hold at any step
+    past a bound, such as reaching the fixed point, not for the first-step stop rule.
     """
     keys = list(keys)
     edge_keys = list(edge_keys)
@@ -288,7 +292,7 @@ def run_rank_loop(
     try:
         if keys:
             return _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state)
-        return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state)
+        return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass)
     finally:
         prepared.release()
 
@@ -318,7 +322,9 @@ _TRACE_SCHEMA = StructType(
 )
 
 
-def _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state) -> RankLoopResult:
+def _single_loop(
+    spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass=1
+) -> RankLoopResult:
     cur = _write_state(spark, tag_hot(state.select("id", "rank", "out_degree"), prepared), workdir, 0)
     if on_state:
         on_state(0, cur)
@@ -329,9 +335,13 @@ def _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, o
     trace: list[tuple[int, float]] = []
     step = 0
     while step < max_iter:
-        step += 1
-        small = _fits_broadcast(spark, workdir, step - 1)
-        cur_next = _write_state(spark, rank_update(cur, prepared, damping, (), small), workdir, step)
+        last = step
+        small = _fits_broadcast(spark, workdir, last)
+        updated = cur
+        for _ in range(min(steps_per_pass, max_iter - step)):
+            updated = rank_update(updated, prepared, damping, (), small)
+            step += 1
+        cur_next = _write_state(spark, updated, workdir, step)
         if on_state:
             on_state(step, cur_next)
         cur = cur_next
@@ -340,7 +350,7 @@ def _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, o
         delta = cur_next.agg(F.sum("diff")).first()[0] or 0.0
         trace.append((step, float(delta)))
         # Nothing refers to the previous state any more: the new one was read from disk.
-        remove_own_tree(spark, _state_path(workdir, step - 1))
+        remove_own_tree(spark, _state_path(workdir, last))
         if delta < min_diff:
             break
     ranks = cur.select("id", "rank", "out_degree", F.lit(step).alias("iteration"))

@@ -62,11 +62,14 @@ def fixed_point_ranks(
     rel_tol: float = 1e-6,
     start: DataFrame | None = None,
     max_iter: int = 10_000,
+    steps_per_pass: int = 1,
 ) -> RankLoopResult:
     """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
 
     ``start`` optionally gives ``(id, rank)`` to start from (a warm start); pages of the
-    graph missing from it start at 1.0, and the result does not depend on it.
+    graph missing from it start at 1.0, and the result does not depend on it. The bound
+    holds after any update whose change is small enough, so ``steps_per_pass`` updates
+    are chained per written state and the bound is tested once per pass.
     """
     edges = collapse_edges(links)
     state = active_state(edges, start)
@@ -77,6 +80,7 @@ def fixed_point_ranks(
         damping=damping,
         max_iter=max_iter,
         min_diff=fixed_point_stop(damping, rel_tol),
+        steps_per_pass=steps_per_pass,
     )
 
 
