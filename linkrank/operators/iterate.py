@@ -46,6 +46,8 @@ HOT_SHARE_OF_PARTITION = 0.5
 # Upper bound on the number of hot sources per graph, so the broadcast of their shares
 # stays bounded whatever the size of the graph.
 MAX_HOT_SOURCES = 10_000
+# Up to this many runs in one loop, their per-step status rows are collected in one job.
+MAX_COLLECTED_RUNS = 10_000
 
 
 def validate_parameters(damping: float, max_iter: int, min_diff: float) -> None:
@@ -250,6 +252,10 @@ class RankLoopResult:
     workdir: str
     steps: int
 
+    def state_at(self, spark: SparkSession, step: int) -> DataFrame:
+        """The state written after ``step`` loop steps (kept with ``keep_states=True``)."""
+        return spark.read.parquet(_state_path(self.workdir, step))
+
 
 StateHook = Callable[[int, DataFrame], None]
 
@@ -269,6 +275,7 @@ def run_rank_loop(
     hot_threshold: int | None = None,
     on_state: StateHook | None = None,
     steps_per_pass: int = 1,
+    keep_states: bool = False,
 ) -> RankLoopResult:
     """Iterate the damped update from ``state`` over collapsed ``edges``.
 
@@ -277,6 +284,7 @@ def run_rank_loop(
     with ``edges``); ``damping`` may name a key column; ``runs`` may give per-run
     ``(keys, start, max_iter, min_diff)`` (``start`` = iteration number of ``state``).
     ``on_state(step, df)`` is called with each computed state, e.g. to save it as text.
+    ``keep_states`` keeps every step's state for :meth:`RankLoopResult.state_at`.
     ``steps_per_pass > 1`` (single run only) chains that many updates per written state
     and tests ``min_diff`` on the last of them: for stop rules that hold at any step
     past a bound, such as reaching the fixed point, not for the first-step stop rule.
@@ -291,7 +299,9 @@ def run_rank_loop(
     prepared = prepare_edges(spark, edges, edge_keys, hot_threshold)
     try:
         if keys:
-            return _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state)
+            return _grouped_loop(
+                spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state, keep_states
+            )
         return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass)
     finally:
         prepared.release()
@@ -369,7 +379,9 @@ def _single_loop(
     return RankLoopResult(ranks, trace_df, workdir, step)
 
 
-def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state) -> RankLoopResult:
+def _grouped_loop(
+    spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state, keep_states=False
+) -> RankLoopResult:
     if runs is None:
         validate_parameters(0.5, max_iter, min_diff)
         groups = state.select(*keys).distinct().select(
@@ -396,9 +408,19 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
     # Runs whose cap is already reached finish at their start state.
     running = groups.where(F.col("start") < F.col("max_iter"))
     n_groups = groups.count()
+    # A few runs' status rows (one per run and step) are collected in one job; many runs
+    # (one per file, say) keep their status as Parquet instead.
+    collect_status = n_groups <= MAX_COLLECTED_RUNS
+    if collect_status:
+        running = spark.createDataFrame(running.collect(), groups.schema)
     n_running = running.count()
     finished_steps = [0] if n_running < n_groups else []
     cur = cur.join(running.select(*keys), keys, "left_semi") if finished_steps else cur
+    key_fields = [f for f in state.schema.fields if f.name in keys]
+    trace_schema = StructType(key_fields + list(_TRACE_SCHEMA.fields))
+    done_schema = StructType(key_fields + [StructField("iteration", IntegerType(), False)])
+    collected_trace: list[tuple] = []
+    collected_done: dict[int, list[tuple]] = {}
     step = 0
     while n_running > 0:
         step += 1
@@ -418,14 +440,22 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
         ).withColumn(
             "stopped", (F.col("delta") < F.col("min_diff")) | (F.col("iteration") >= F.col("max_iter"))
         )
-        status_path = f"{status_root}/step={step:05d}"
-        status.write.parquet(status_path)
-        status = spark.read.parquet(status_path)
-        running = status.where(~F.col("stopped")).select(*keys, "start", "max_iter", "min_diff")
         n_before = n_running
-        n_running = running.count()
+        if collect_status:
+            rows = status.collect()
+            collected_trace.extend(tuple(r[k] for k in keys) + (r.iteration, r.delta) for r in rows)
+            collected_done[step] = [tuple(r[k] for k in keys) + (r.iteration,) for r in rows if r.stopped]
+            still = [tuple(r[c] for c in groups.columns) for r in rows if not r.stopped]
+            running = spark.createDataFrame(still, groups.schema)
+            n_running = len(still)
+        else:
+            status_path = f"{status_root}/step={step:05d}"
+            status.write.parquet(status_path)
+            status = spark.read.parquet(status_path)
+            running = status.where(~F.col("stopped")).select(*keys, "start", "max_iter", "min_diff")
+            n_running = running.count()
         # The previous state is only kept when some run finished on it.
-        if step - 1 not in finished_steps:
+        if step - 1 not in finished_steps and not keep_states:
             remove_own_tree(spark, _state_path(workdir, step - 1))
         if n_running < n_before:
             finished_steps.append(step)
@@ -436,6 +466,8 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
     for s in finished_steps:
         if s == 0:
             done = groups.where(F.col("start") >= F.col("max_iter")).select(*keys, F.col("start").alias("iteration"))
+        elif collect_status:
+            done = spark.createDataFrame(collected_done[s], done_schema)
         else:
             done = spark.read.parquet(f"{status_root}/step={s:05d}").where("stopped").select(*keys, "iteration")
         piece = spark.read.parquet(_state_path(workdir, s)).join(done, keys)
@@ -443,9 +475,9 @@ def _grouped_loop(spark, prepared, state, damping, max_iter, min_diff, keys, run
     ranks = pieces[0]
     for p in pieces[1:]:
         ranks = ranks.unionByName(p)
-    key_fields = [f for f in state.schema.fields if f.name in keys]
-    trace_schema = StructType(key_fields + list(_TRACE_SCHEMA.fields))
-    if step:
+    if collect_status:
+        trace = spark.createDataFrame(collected_trace, trace_schema)
+    elif step:
         trace = spark.read.parquet(status_root).select(*keys, "iteration", "delta")
     else:
         trace = spark.createDataFrame([], trace_schema)

@@ -143,3 +143,11 @@ def test_grouped_runs_match_single_runs(spark):
             assert got[(run_id, page)][1] == stop
     trace = res.trace.where(F.col("run_id") == "c").count()
     assert trace == 12
+
+
+def test_grouped_runs_with_status_on_disk(spark, monkeypatch):
+    from linkrank.operators import iterate
+
+    # Force the path taken when there are too many runs to collect their status.
+    monkeypatch.setattr(iterate, "MAX_COLLECTED_RUNS", 0)
+    test_grouped_runs_match_single_runs(spark)
