@@ -37,11 +37,3 @@ def tables_root() -> str:
 @pytest.fixture
 def workdir(tmp_path) -> str:
     return str(tmp_path)
-
-
-def links_df(spark, pairs):
-    return spark.createDataFrame([(int(a), int(b)) for a, b in pairs], "src bigint, dst bigint")
-
-
-def as_dict(df, key="id", value="rank"):
-    return {r[key]: r[value] for r in df.collect()}

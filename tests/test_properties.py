@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import as_dict, links_df
+from rank_helpers import as_dict, links_df
 from linkrank.operators.ordering import top_per_group, with_place
 from linkrank.operators.pagerank import fixed_point_ranks, pagerank
 from linkrank.operators.step import pagerank_step

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_dict, links_df
+from rank_helpers import as_dict, links_df
 from linkrank.operators.graph import collapse_edges, initial_state
 from linkrank.operators.iterate import run_rank_loop
 from linkrank.operators.pagerank import pagerank

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_dict, links_df
+from rank_helpers import as_dict, links_df
 from linkrank.operators.pagerank import pagerank
 from linkrank.plans import dump_files
 from linkrank.plans.pipeline import rank_pages
