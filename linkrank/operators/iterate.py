@@ -95,6 +95,21 @@ class PreparedEdges:
             df.unpersist()
 
 
+# Bytes of one collapsed edge row (three longs) when sizing partitions.
+EDGE_ROW_BYTES = 24
+
+
+def edge_partitions(spark: SparkSession, n_edges: int) -> int:
+    """Partitions for the pinned edges: about one advisory partition size each, and at
+    least the cluster's default parallelism, so neither tiny nor huge graphs misfit."""
+    advisory = spark._jsparkSession.sessionState().conf().getConfString(
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"
+    )
+    target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+    wanted = math.ceil(n_edges * EDGE_ROW_BYTES / max(target, 1))
+    return max(spark.sparkContext.defaultParallelism, wanted, 1)
+
+
 def prepare_edges(
     spark: SparkSession,
     edges: DataFrame,
@@ -108,9 +123,9 @@ def prepare_edges(
     ``MAX_HOT_SOURCES`` sources per graph can qualify.
     """
     keys = list(edge_keys)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select(*keys, "src", "dst", "mult").persist()
     n_edges = edges.count()
+    n_parts = edge_partitions(spark, n_edges)
     if hot_threshold is None:
         per_partition = n_edges / max(n_parts, 1)
         hot_threshold = max(
