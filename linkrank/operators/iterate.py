@@ -110,22 +110,37 @@ def edge_partitions(spark: SparkSession, n_edges: int) -> int:
     return max(spark.sparkContext.defaultParallelism, wanted, 1)
 
 
+# Parquet state files expand several times when decoded into a hash relation.
+DECODED_SIZE_FACTOR = 4
+
+
+# Bytes of one state row (id, rank, out_degree, flags) when bounding the state's size.
+STATE_ROW_BYTES = 32
+
+
 def prepare_edges(
     spark: SparkSession,
     edges: DataFrame,
     edge_keys: Sequence[str] = (),
     hot_threshold: int | None = None,
+    state_copies: int = 1,
 ) -> PreparedEdges:
     """Split collapsed edges ``(edge_keys, src, dst, mult)`` into cold and hot parts.
 
     ``hot_threshold`` is the number of distinct targets above which a source counts as
     hot; by default it is chosen from the edge count so that at most
-    ``MAX_HOT_SOURCES`` sources per graph can qualify.
+    ``MAX_HOT_SOURCES`` sources per graph can qualify. When even the largest possible
+    state (two pages per edge, ``state_copies`` runs per graph) fits a broadcast, every
+    iteration broadcasts the state and the split is skipped.
     """
     keys = list(edge_keys)
     edges = edges.select(*keys, "src", "dst", "mult").persist()
     n_edges = edges.count()
     n_parts = edge_partitions(spark, n_edges)
+    limit = broadcast_limit(spark)
+    largest_state = 2 * n_edges * max(state_copies, 1) * STATE_ROW_BYTES * DECODED_SIZE_FACTOR
+    if hot_threshold is None and limit > 0 and largest_state <= limit:
+        return PreparedEdges(edges, None, None, tuple(keys), n_edges + 1, [edges])
     if hot_threshold is None:
         per_partition = n_edges / max(n_parts, 1)
         hot_threshold = max(
@@ -311,7 +326,10 @@ def run_rank_loop(
     if not isinstance(damping, str):
         validate_parameters(damping, max_iter if runs is None else 0, min_diff if runs is None else 0.0)
     workdir = workdir or scratch_dir(spark, "rank-loop")
-    prepared = prepare_edges(spark, edges, edge_keys, hot_threshold)
+    copies = 1
+    if keys and not edge_keys:
+        copies = state.select(*keys).distinct().count() if runs is None else runs.count()
+    prepared = prepare_edges(spark, edges, edge_keys, hot_threshold, copies)
     try:
         if keys:
             return _grouped_loop(
@@ -322,8 +340,6 @@ def run_rank_loop(
         prepared.release()
 
 
-# Parquet state files expand several times when decoded into a hash relation.
-DECODED_SIZE_FACTOR = 4
 
 
 def _fits_broadcast(spark: SparkSession, workdir: str, step: int) -> bool:
