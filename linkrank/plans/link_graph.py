@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile, tables
-from linkrank.operators.graph import build_adjacency, collapse_edges, link_rows
+from linkrank.operators.graph import build_adjacency, link_rows
 from linkrank.operators.pagerank import fixed_point_ranks, pagerank
 from linkrank.operators.ranking import current_urls
 from linkrank.plans.pipeline import rank_pages
