@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import quality
+from linkrank.llm import licenses, pii, quality
 from linkrank.plans.tables import read_table
 
 
@@ -21,3 +21,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~quality.rejected(failed, quality.POLICIES["standard"])).alias("kept"),
         failed.alias("failed_rules"),
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data and credentials in every document, counted and listed.
+
+    ``base_sha256`` is a fingerprint of the spans with a fixed format (all but credentials).
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    model = pii.train_secret_model(documents)
+    found = documents.select("doc_id", pii.find_spans(F.col("text"), model).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", pii.kind_name(s["kind_no"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind_no"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind_no"] != pii.KINDS.index("secret"))
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count("secret"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices and texts in every document, with the licence and the match's score."""
+    documents = read_table(spark, tables_dir, "documents")
+    return licenses.scan(documents, licenses.template_table(spark))
