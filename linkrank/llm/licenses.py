@@ -14,10 +14,13 @@ empty text has no passages; repeated passages of a document count once each, by
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.expressions import let
+
 #: Notices and short licence texts, by SPDX identifier. One licence may have several.
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -105,42 +108,68 @@ def scan(
 
     Returns ``id_col``, ``kind`` (text, paragraph or line), ``at`` (position among its kind,
     from 0), ``license``, ``score`` and ``passage``: the best template of every matching
-    passage, ties going to the first licence by name. ``id_col`` may be null or repeat; rows
-    with the same id are then reported as one document. ``templates`` has ``license`` and
-    ``template`` and must be small: it is meant for hundreds of templates, and its bigrams are
-    joined by hash, broadcast or not as the session's size limit says.
+    passage, ties going to the first licence by name. ``id_col`` may be null or repeat.
+    ``templates`` has ``license`` and ``template``. It is read into the query plan, so it is
+    meant for hundreds of templates. Passages are compared where they lie: nothing is shuffled.
     """
     lowest = threshold / (2 - threshold)
-    known = (
-        templates.select("license", _bigrams(_words(F.col("template"))).alias("b"))
-        .distinct()
-        .select("license", F.xxhash64("b").alias("template"), F.size("b").alias("template_size"), F.explode("b").alias("bigram"))
-        .groupBy("license", "template", "template_size", "bigram")
-        .agg(F.count(F.lit(1)).alias("in_template"))
+    known = [
+        (r["license"], Counter(r["b"]))
+        for r in templates.select("license", _bigrams(_words(F.col("template"))).alias("b")).distinct().collect()
+        if r["b"]
+    ]
+    if not known:
+        known = [("", Counter())]
+    sizes = [c.total() for _, c in known]
+    least, most = max(1, math.ceil(min(sizes) * lowest)), math.floor(max(sizes) / lowest)
+    table = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("license"),
+                F.lit(c.total()).alias("size"),
+                F.array(*[F.struct(F.lit(b).alias("bigram"), F.lit(n).alias("n")) for b, n in sorted(c.items())])
+                .cast("array<struct<bigram:string,n:int>>")
+                .alias("counts"),
+                F.array(*map(F.lit, sorted(c))).cast("array<string>").alias("bigrams"),
+            )
+            for name, c in known
+        ]
     )
-    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
-    least, most = (math.ceil(sizes[0] * lowest), math.floor(sizes[1] / lowest)) if sizes[0] else (1, 0)
+
+    vocabulary = sorted({b for _, c in known for b in c})
+
+    def best(bigrams: Column) -> Column:
+        # Most passages share too few bigrams with all templates together to match any of them.
+        n = F.size(bigrams)
+        common = F.size(F.filter(bigrams, lambda b: b.isin(vocabulary)))
+        return F.when(common >= threshold * (n + n * lowest) / 2, closest(bigrams))
+
+    def closest(bigrams: Column) -> Column:
+        n = F.size(bigrams)
+
+        def score(t: Column) -> Column:
+            needed = threshold * (n + t["size"]) / 2
+            fits = t["size"].between(n * lowest, n / lowest)
+            # Shared bigrams are at most the distinct common ones and the template's repeats.
+            bound = F.size(F.array_intersect(bigrams, t["bigrams"])) + t["size"] - F.size(t["bigrams"])
+            shared = F.aggregate(
+                t["counts"], F.lit(0), lambda a, c: a + F.least(c["n"], F.size(F.filter(bigrams, lambda b: b == c["bigram"])))
+            )
+            return F.when(fits & (bound >= needed), 2 * shared / (n + t["size"])).otherwise(F.lit(0.0))
+
+        scores = F.transform(table, lambda t: F.struct((-score(t)).alias("s"), t["license"].alias("license")))
+        return F.array_min(F.filter(scores, lambda s: s["s"] <= -threshold))
 
     # Cutting stops once a passage has more words than fit any template: an empty first piece,
     # the words of the largest fitting passage, and whatever follows.
     words = _words(F.col("p.passage"), most + 4)
-    passages = (
-        documents.select(F.col(id_col), F.explode(_passages(F.coalesce(F.col(text_col), F.lit("")))).alias("p"))
-        .select(id_col, "p.*", words.alias("w"))
-        .where((F.size("w") - 1).between(least, most))
-        .select(id_col, "kind", "at", "passage", (F.size("w") - 1).alias("size"), F.explode(_bigrams(F.col("w"))).alias("bigram"))
-    )
-    key = [id_col, "kind", "at", "passage", "size", "license", "template", "template_size"]
     return (
-        passages.join(known, "bigram")
-        .where(F.col("template_size").between(F.col("size") * lowest, F.col("size") / lowest))
-        .groupBy(*key, "bigram", "in_template")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*key)
-        .agg(F.sum(F.least("n", "in_template")).alias("shared"))
-        .withColumn("score", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
-        .where(F.col("score") >= threshold)
-        .groupBy(id_col, "kind", "at", "passage")
-        .agg(F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("best"))
+        documents.select(F.col(id_col), F.explode(_passages(F.coalesce(F.col(text_col), F.lit("")))).alias("p"))
+        .select(
+            id_col,
+            "p.*",
+            let(words, lambda w: F.when((F.size(w) - 1).between(least, most), let(_bigrams(w), best))).alias("best"),
+        )
+        .where("best is not null")
         .select(id_col, "kind", "at", F.col("best.license").alias("license"), (-F.col("best.s")).alias("score"), "passage")
     )
