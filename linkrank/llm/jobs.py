@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import licenses, pii, quality
+from linkrank.llm import bpe, licenses, pages, pii, quality, shards, token_files
 from linkrank.plans.tables import read_table
+from linkrank.session import scratch_dir
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +57,47 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices and texts in every document, with the licence and the match's score."""
     documents = read_table(spark, tables_dir, "documents")
     return licenses.scan(documents, licenses.template_table(spark))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt into 16 shards of near-equal bytes, each text counted with one byte more."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1
+    return shards.deal(documents, size).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page, without menus, adverts and other boilerplate."""
+    crawled = read_table(spark, tables_dir, "pages")
+    extracted = crawled.select("page_id", "url", pages.extract(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, with fingerprints of both."""
+    ranks = ranks or bpe.default_ranks()
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """All documents written as token files and read back from them."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = scratch_dir(spark, "tokens")
+    token_files.write(read_table(spark, tables_dir, "documents"), folder, tokenizer, end_id)
+    return token_files.read(spark, folder).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
