@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -62,10 +61,9 @@ def _tokens(path: str) -> list[bytes]:
 def encode_ids(text: Column, ranks: str) -> Column:
     """The ids of each text, encoded in one go; null counts as empty."""
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(ranks)
-        for batch in batches:
-            yield batch.map(lambda t: np.asarray(encoding.encode_ordinary(t), "<u4").tobytes())
+    def encode(batch: pd.Series) -> pd.Series:
+        encode_one = _encoding(ranks).encode_ordinary
+        return batch.map(lambda t: np.asarray(encode_one(t), "<u4").tobytes())
 
     return F.pandas_udf(encode, "binary")(F.coalesce(text, F.lit("")))
 
@@ -73,10 +71,9 @@ def encode_ids(text: Column, ranks: str) -> Column:
 def decode_ids(ids: Column, ranks: str) -> Column:
     """The bytes that the ids stand for."""
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = _tokens(ranks)
-        for batch in batches:
-            yield batch.map(lambda b: b"".join([tokens[i] for i in np.frombuffer(b, "<u4").tolist()]))
+    def decode(batch: pd.Series) -> pd.Series:
+        token = _tokens(ranks).__getitem__
+        return batch.map(lambda b: b"".join(map(token, np.frombuffer(b, "<u4").tolist())))
 
     return F.pandas_udf(decode, "binary")(ids)
 

@@ -20,7 +20,7 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -29,45 +29,73 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.bpe import PATTERN
+
 SEEK_FRAME, SEEK_END, IDS_FRAME = 0x184D2A5E, 0x8F92EAB1, 0x184D2A50
 _ENTRY = np.dtype([("size", "<u4"), ("content", "<u4"), ("check", "<u4")])
 _MANIFEST = "path string, task int, file int, first_id long, last_id long, n_docs long, n_tokens long"
-#: Texts are handed to the tokenizer in batches of about this many characters.
-_BATCH = 1 << 20
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    from tokenizers import Tokenizer
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for letters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+class _Remembered(dict):
+    """Results of a function by its argument. It is emptied when full, so its memory is bounded."""
 
+    def __init__(self, compute: Callable[[str], bytes], most: int = 600_000) -> None:
+        super().__init__()
+        self.compute, self.most = compute, most
 
-def _batches(texts: Sequence[str]) -> Iterator[list[str]]:
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += len(text)
-        if size > _BATCH:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = value = self.compute(key)
+        return value
 
 
-def split_at_words(text: str, limit: int = _BATCH) -> list[str]:
-    """A text in parts of about ``limit`` characters, cut between a letter and a space.
+class TextEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, so that frequent words are encoded once.
 
-    A byte-level BPE tokenizer always splits there, so the parts' ids are those of the text.
+    Such a tokenizer always starts a new word at a space after a visible character, and at the
+    last space before one. Cut there, a text's parts have the ids they have within it.
     """
-    parts, at = [], 0
-    while len(text) - at > limit and (cut := re.compile("[a-zA-Z](?= )").search(text, at + limit)):
-        parts.append(text[at : cut.end()])
-        at = cut.end()
-    return [*parts, text[at:]]
+
+    _wide_gap = re.compile(r"\s (?:\s|\Z)")
+    _cuts = re.compile(r"(?<!\s) | (?=\S)")
+
+    def __init__(self, path: str) -> None:
+        import regex
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        if tokenizer.normalizer is not None:
+            raise ValueError("a tokenizer that changes texts before splitting them is not supported")
+        model, letters, words = tokenizer.model, _byte_letters(), regex.compile(PATTERN).findall
+
+        def word_ids(word: str) -> bytes:
+            tokens = model.tokenize(word.encode().decode("latin-1").translate(letters))
+            return np.asarray([t.id for t in tokens], "<u4").tobytes()
+
+        ids = _Remembered(word_ids).__getitem__
+        self.first = _Remembered(lambda part: b"".join(map(ids, words(part))))
+        self.later = _Remembered(lambda part: b"".join(map(ids, words(" " + part))))
+
+    def __call__(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers, without special tokens."""
+        parts = self._cuts.split(text) if self._wide_gap.search(text) else text.split(" ")
+        return self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:]))
+
+
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 class _Writer:
@@ -83,15 +111,14 @@ class _Writer:
         self.tokens = 0
         self.size = 0
 
-    def add(self, doc_id: int, tokens: np.ndarray) -> None:
+    def add(self, doc_id: int, content: bytes) -> None:
         import xxhash
 
-        content = tokens.tobytes()
         frame = self.compress(content)
         self.out.write(frame)
         self.ids.append(doc_id)
         self.entries.append((len(frame), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
-        self.tokens += len(tokens)
+        self.tokens += len(content) // 4
         self.size += len(frame)
 
     def close(self) -> tuple[str, int, int, int, int]:
@@ -131,19 +158,15 @@ def write(
         from pyarrow import fs
 
         files, root = fs.FileSystem.from_uri(folder)
-        encoder, task, written, writer = _tokenizer(tokenizer), TaskContext.get().partitionId(), [], None
+        encode, end = _encoder(tokenizer), struct.pack("<I", end_id)
+        task, written, writer = TaskContext.get().partitionId(), [], None
         for batch in batches:
-            rows = iter(batch["id"].tolist())
-            for texts in _batches(batch["text"]):
-                parts = [split_at_words(t) for t in texts]
-                encoded = iter(encoder.encode_batch([p for ps in parts for p in ps], add_special_tokens=False))
-                for ps in parts:
-                    ids = [np.asarray(next(encoded).ids, "<u4") for _ in ps]
-                    writer = writer or _Writer(files, f"{root}/{uuid.uuid4().hex}.tokens.zst")
-                    writer.add(next(rows), np.concatenate([*ids, np.asarray([end_id], "<u4")]))
-                    if writer.size > file_size:
-                        written.append(writer.close())
-                        writer = None
+            for doc_id, text in zip(batch["id"].tolist(), batch["text"]):
+                writer = writer or _Writer(files, f"{root}/{uuid.uuid4().hex}.tokens.zst")
+                writer.add(doc_id, encode(text) + end)
+                if writer.size > file_size:
+                    written.append(writer.close())
+                    writer = None
         if writer:
             written.append(writer.close())
         rows = [(os.path.basename(path), task, i, *rest) for i, (path, *rest) in enumerate(written)]
