@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, licenses, pages, pii, quality, shards, token_files
+from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
 from linkrank.plans.tables import read_table
 from linkrank.session import scratch_dir
 
@@ -101,3 +101,10 @@ def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None =
     return token_files.read(spark, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents: one row for each document and item."""
+    documents = read_table(spark, tables_dir, "documents")
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return documents.select("doc_id", F.inline(decontaminate.matches(F.col("text"), benchmark)))
