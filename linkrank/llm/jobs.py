@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
+from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.plans.tables import read_table
 from linkrank.session import scratch_dir
 
@@ -108,3 +109,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     benchmark = read_table(spark, tables_dir, "benchmark")
     return documents.select("doc_id", F.inline(decontaminate.matches(F.col("text"), benchmark)))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=90)
