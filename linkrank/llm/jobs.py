@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
 from linkrank.llm.near_duplicates import near_duplicates
+from linkrank.llm.repeats import remove_repeats
 from linkrank.plans.tables import read_table
 from linkrank.session import scratch_dir
 
@@ -114,3 +115,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a fingerprint of what is left."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
