@@ -152,6 +152,22 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
     return cells.mapInPandas(pairs, "a long, b long")
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches don't rule out."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x, y = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(len(batch), -1) for c in ("x", "y"))
+                far = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                yield batch.loc[far * (100 + percent) <= (100 - percent) * batch["n"].to_numpy(), ["a", "b"]]
+
+    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("p"), F.col("sketch").alias("x"))
+    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("q"), F.col("sketch").alias("y"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("p") + F.col("q")).alias("n"), "x", "y")
+    return both.mapInPandas(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """Every document with its ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -199,7 +215,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .select("a", "b")
         )
 
-    first = saved(linked(shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()), "links")
+    to_pivots = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    first = saved(linked(_plausible(to_pivots, nodes, percent)), "links")
     known = nodes.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_rows = (
         shared.select("sig", "node")
