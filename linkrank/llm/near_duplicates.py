@@ -10,11 +10,14 @@ sets in the same or neighbouring bands share at least one. The join therefore mi
 Large groups of copies don't make all their pairs:
 
 1. texts with equal sets count as one node;
-2. in a first pass each node is compared with the smallest node of every signature it shares;
-3. only nodes of different components so far are compared further, after a parity sketch of 1,024
-   bits has ruled out most pairs that differ in too many elements. Signatures shared by very
+2. in a first pass each node is paired with the smallest node of every signature it shares;
+3. only nodes of different components so far are paired further. Signatures shared by very
    many nodes are compared in blocks, which run as separate tasks.
 
+Parity sketches with about a bit for every element rule out most pairs that differ in too many
+elements. The others are verified on their whole sets, the likeliest first: once two components have
+met, the remaining pairs between their nodes need no more verifying.
+
 Sets are compared by 64-bit hashes of shingles.
 """
 
@@ -96,6 +99,21 @@ def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """For a power of two of bins, at least as many as elements, whether each holds an odd number of them.
+
+    Two sets differ in at least as many elements as their sketches do in bits.
+    """
+    bins = max(_SKETCH, 1 << (len(elements) - 1).bit_length())
+    counts = np.bincount((elements >> np.uint64(32)).astype(np.int64) & (bins - 1), minlength=bins)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def fold(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch of the same set with fewer bins, in ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _features(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands = Bands(percent)
@@ -103,15 +121,15 @@ def _features(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
             rows = []
             for doc_id, s in zip(batch["id"], shingle_sets(batch["text"].tolist(), shingle)):
                 if len(s) == 0:
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, 0, None, None, None, None))
                     continue
                 node = mix(np.array([s.sum(dtype=np.uint64) ^ np.uint64(len(s))])).view(np.int64)[0]
-                parity = np.bincount((s >> np.uint64(50)).astype(np.int64) & (_SKETCH - 1), minlength=_SKETCH) & 1
-                rows.append((doc_id, len(s), node, np.packbits(parity.astype(bool)).tobytes(), signatures(s, bands).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "signatures"]).astype({"node": "Int64"})
+                wide = parity_sketch(s)
+                rows.append((doc_id, len(s), node, fold(wide, _SKETCH // 8).tobytes(), wide, signatures(s, bands).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "wide", "signatures"]).astype({"node": "Int64"})
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInPandas(describe, f"id {kind}, n long, node long, sketch binary, signatures array<long>")
+    return documents.mapInPandas(describe, f"id {kind}, n long, node long, sketch binary, wide binary, signatures array<long>")
 
 
 def _candidates(cells: DataFrame, percent: int) -> DataFrame:
@@ -153,19 +171,22 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their sketches don't rule out."""
+    """The pairs that their sketches don't rule out, and how far ``apart`` these see them."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                x, y = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(len(batch), -1) for c in ("x", "y"))
-                far = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-                yield batch.loc[far * (100 + percent) <= (100 - percent) * batch["n"].to_numpy(), ["a", "b"]]
-
-    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("p"), F.col("sketch").alias("x"))
-    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("q"), F.col("sketch").alias("y"))
+                far = np.zeros(len(batch), np.int64)
+                for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
+                    size = min(len(x), len(y))
+                    far[i] = np.bitwise_count(fold(x, size) ^ fold(y, size)).sum(dtype=np.int64)
+                n = batch["n"].to_numpy()
+                yield batch.assign(apart=far / n).loc[far * (100 + percent) <= (100 - percent) * n, ["a", "b", "apart"]]
+
+    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("p"), F.col("wide").alias("x"))
+    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("q"), F.col("wide").alias("y"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("p") + F.col("q")).alias("n"), "x", "y")
-    return both.mapInPandas(compare, "a long, b long")
+    return both.mapInPandas(compare, "a long, b long, apart double")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -196,7 +217,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .distinct(),
         "shared",
     )
-    nodes = features.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    nodes = features.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide")))
     nodes = saved(nodes, "nodes")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,9 +225,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), shingle)]
             yield pd.DataFrame({"node": batch["node"], "set": pd.Series(sets, dtype=object)})
 
-    sets = saved(texts.join(nodes.select("id", "node"), "id").select("node", "text").mapInPandas(sets_of, "node long, set array<long>"), "sets")
+    def sets_in(pairs: DataFrame) -> DataFrame:
+        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node")
+        return saved(texts.join(wanted, "id").select("node", "text").mapInPandas(sets_of, "node long, set array<long>"), "sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("x", "y"))
         return (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
@@ -215,8 +238,29 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .select("a", "b")
         )
 
+    def extended(links: DataFrame, pairs: DataFrame, *choices: list[str]) -> DataFrame:
+        """``links`` with those of ``pairs`` that join components.
+
+        Each choice verifies the likeliest pair for every value of its columns; in the end all pairs
+        are verified whose nodes are still apart.
+        """
+        sets = sets_in(pairs)
+        for columns in (*choices, ["a", "b"]):
+            tops = components(links)
+            left, right = (tops.select(F.col("node").alias(c), F.col("component").alias(f"{c}_top")) for c in ("a", "b"))
+            apart = (
+                pairs.join(left, "a", "left")
+                .join(right, "b", "left")
+                .withColumns({f"{c}_top": F.coalesce(f"{c}_top", c) for c in ("a", "b")})
+                .where("a_top != b_top")
+            )
+            chosen = apart.groupBy(columns).agg(F.min_by(F.struct(F.col("a").alias("a"), F.col("b").alias("b")), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
+            links = saved(links.unionByName(linked(chosen, sets)), "links")
+        return links
+
     to_pivots = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    first = saved(linked(_plausible(to_pivots, nodes, percent)), "links")
+    plausible = saved(_plausible(to_pivots, nodes, percent), "pairs")
+    first = extended(spark.createDataFrame([], "a long, b long"), plausible, ["b"], ["a_top", "b_top"])
     known = nodes.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_rows = (
         shared.select("sig", "node")
@@ -234,8 +278,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .repartition("sig", "low", "high")
         .sortWithinPartitions("sig", "low", "high")
     )
-    second = saved(linked(_candidates(cells, percent).distinct()), "links")
-    links = first.unionByName(second).distinct()
+    links = extended(first, saved(_plausible(_candidates(cells, percent).distinct(), nodes, percent), "pairs"), ["a_top", "b_top"]).distinct()
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = features.select("id", "n", "node").join(components(links), "node", "left").join(degree, "node", "left")
     group = F.coalesce("component", "node")
