@@ -9,6 +9,10 @@ that can repeat is indexed:
 2. equal pieces are merged, and all pieces with one anchor meet in one task;
 3. there a :class:`RunLengthIndex` gives the longest match of every position with any other.
 
+A passage shared by very many documents has as many different surroundings at its ends. Anchors with more
+than :data:`CROWD` different pieces would make one long task, so their passages are counted one by one
+instead, by hashes that Spark spreads over all tasks.
+
 Texts are UTF-8; null counts as empty. Matches never cross documents, but may lie in one.
 """
 
@@ -25,6 +29,7 @@ from linkrank.llm.word_hashes import _VALUES, _Powers, mix
 from linkrank.session import scratch_dir
 
 LENGTH, _PART = 200, 32
+CROWD = 4096
 _BLOCK = 1 << 20
 
 
@@ -86,6 +91,13 @@ class RunLengthIndex:
         return best
 
 
+def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes, by their start."""
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)])
+    return mix((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
+
+
 def anchored_pieces(data: bytes) -> Iterator[tuple[int, int, int, bool]]:
     """The pieces of a text as (anchor, start, end, twice); passages starting in a piece end in it.
 
@@ -94,9 +106,7 @@ def anchored_pieces(data: bytes) -> Iterator[tuple[int, int, int, bool]]:
     wide = LENGTH - _PART + 1
     for at in range(0, len(data) - LENGTH + 1, _BLOCK):
         block = np.frombuffer(data, np.uint8)[at : at + _BLOCK + LENGTH - 1]
-        up, down = _Powers.upto(len(block) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[block] * up[: len(block)], dtype=np.uint64)])
-        parts = mix((sums[_PART:] - sums[:-_PART]) * down[: len(block) - _PART + 1])
+        parts = _window_hashes(block, _PART)
         padded = np.full(-(-len(parts) // wide) * wide, np.iinfo(np.uint64).max, np.uint64)
         padded[: len(parts)] = parts
         rows = padded.reshape(-1, wide)
@@ -139,7 +149,27 @@ def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield index(pd.concat(held))
 
 
-def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hashes of all passages of each piece."""
+    for batch in batches:
+        hashes = [_window_hashes(np.frombuffer(p, np.uint8), LENGTH).view(np.int64) for p in batch["piece"]]
+        yield batch[["anchor", "key", "n"]].assign(passages=pd.Series(hashes, index=batch.index, dtype=object))
+
+
+def _covered_in_crowds(pieces: DataFrame) -> DataFrame:
+    """Repeated parts of pieces, found by counting equal passages with equal anchors.
+
+    Passages that start within one :data:`LENGTH` of a piece cover it without a gap, so each such
+    stretch gives at most one part.
+    """
+    hashed = pieces.mapInPandas(_passages, "anchor long, key long, n long, passages array<long>")
+    each = hashed.select("anchor", "key", "n", F.posexplode("passages").alias("at", "passage"))
+    again = each.groupBy("anchor", "passage").agg(F.sum("n").alias("times")).where("times > 1").select("anchor", "passage")
+    parts = each.join(again, ["anchor", "passage"], "left_semi").groupBy("anchor", "key", F.floor(F.col("at") / LENGTH).alias("stretch"))
+    return parts.agg(F.min("at").alias("from"), (F.max("at") + LENGTH).alias("to")).select("anchor", "key", "from", "to")
+
+
+def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """Every document with its ``kept`` bytes, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Ids must be unique. Both ends of a removed run may cut a character in two, so ``kept`` is binary.
@@ -185,8 +215,10 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     pieces = texts.join(parts, "id").mapInPandas(cut, f"id {kind}, anchor long, start int, piece binary")
     pieces = saved(pieces.withColumn("key", F.xxhash64("piece")), "pieces")
     distinct = pieces.groupBy("anchor", "key").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("n"))
-    ordered = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    covered = saved(ordered.mapInPandas(_covered, "anchor long, key long, from int, to int"), "repeats")
+    crowds = saved(pieces.select("anchor", "key").distinct().groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowds")
+    ordered = distinct.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    indexed = ordered.mapInPandas(_covered, "anchor long, key long, from int, to int")
+    covered = saved(indexed.unionByName(_covered_in_crowds(distinct.join(crowds, "anchor", "left_semi"))), "repeats")
     gone = (
         pieces.select("id", "anchor", "key", "start")
         .join(covered, ["anchor", "key"])

@@ -77,10 +77,11 @@ def test_license_notices_are_found(spark):
     assert [(r.doc_id, r.kind, r.at, r.license) for r in licenses.scan(docs, licenses.template_table(spark)).collect()] == [(1, "line", 1, "MIT")]
 
 
-def test_repeated_passages_go(docs, texts):
+@pytest.mark.parametrize("crowd", [4096, 1])
+def test_repeated_passages_go(docs, texts, crowd):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
-    for r in remove_repeats(docs).collect():
+    for r in remove_repeats(docs, crowd=crowd).collect():
         d, gone = data[r.doc_id], set()
         for i in range(len(d) - 199):
             if seen[d[i : i + 200]] > 1:
