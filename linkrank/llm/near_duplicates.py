@@ -226,7 +226,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame({"node": batch["node"], "set": pd.Series(sets, dtype=object)})
 
     def sets_in(pairs: DataFrame) -> DataFrame:
-        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node")
+        # Written first, so that Spark knows its size and moves the texts only if it is large.
+        wanted = saved(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node"), "wanted")
         return saved(texts.join(wanted, "id").select("node", "text").mapInPandas(sets_of, "node long, set array<long>"), "sets")
 
     def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
