@@ -1,4 +1,4 @@
-"""linkrank: damped link ranking (PageRank-style) over large directed link graphs on Spark.
+"""linkrank: damped link ranking over large directed link graphs on Spark.
 
 The library is a set of functions from DataFrames to DataFrames:
 

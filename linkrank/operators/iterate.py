@@ -275,12 +275,14 @@ class RankLoopResult:
 
     ``ranks``: ``(keys, id, rank, out_degree, iteration)`` at each run's stopping iteration.
     ``trace``: ``(keys, iteration, delta)`` for every iteration each run executed.
+    ``reached``: whether a single run with a threshold ended below it, not at its cap.
     """
 
     ranks: DataFrame
     trace: DataFrame
     workdir: str
     steps: int
+    reached: bool = True
 
     def state_at(self, spark: SparkSession, step: int) -> DataFrame:
         """The state written after ``step`` loop steps (kept with ``keep_states=True``)."""
@@ -306,6 +308,7 @@ def run_rank_loop(
     on_state: StateHook | None = None,
     steps_per_pass: int = 1,
     keep_states: bool = False,
+    change: Callable[[str], Column] = F.sum,
 ) -> RankLoopResult:
     """Iterate the damped update from ``state`` over collapsed ``edges``.
 
@@ -318,6 +321,7 @@ def run_rank_loop(
     ``steps_per_pass > 1`` (single run only) chains that many updates per written state
     and tests ``min_diff`` on the last of them: for stop rules that hold at any step
     past a bound, such as reaching the fixed point, not for the first-step stop rule.
+    ``change`` sums up the pages' changes for the threshold of a single run.
     """
     keys = list(keys)
     edge_keys = list(edge_keys)
@@ -335,7 +339,7 @@ def run_rank_loop(
             return _grouped_loop(
                 spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state, keep_states
             )
-        return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass)
+        return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass, change)
     finally:
         prepared.release()
 
@@ -364,7 +368,7 @@ _TRACE_SCHEMA = StructType(
 
 
 def _single_loop(
-    spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass=1
+    spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass=1, change=F.sum
 ) -> RankLoopResult:
     cur = _write_state(spark, tag_hot(state.select("id", "rank", "out_degree"), prepared), workdir, 0)
     if on_state:
@@ -388,7 +392,7 @@ def _single_loop(
         cur = cur_next
         if fixed_count:
             continue
-        delta = cur_next.agg(F.sum("diff")).first()[0] or 0.0
+        delta = cur_next.agg(change("diff")).first()[0] or 0.0
         trace.append((step, float(delta)))
         # Nothing refers to the previous state any more: the new one was read from disk.
         remove_own_tree(spark, _state_path(workdir, last))
@@ -407,7 +411,7 @@ def _single_loop(
             trace_df = trace_df.unionByName(df)
     else:
         trace_df = spark.createDataFrame(trace, _TRACE_SCHEMA)
-    return RankLoopResult(ranks, trace_df, workdir, step)
+    return RankLoopResult(ranks, trace_df, workdir, step, fixed_count or not trace or trace[-1][1] < min_diff)
 
 
 def _grouped_loop(

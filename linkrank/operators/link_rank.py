@@ -9,7 +9,7 @@ from linkrank.operators.graph import collapse_edges, initial_state
 from linkrank.operators.iterate import RankLoopResult, StateHook, run_rank_loop, validate_parameters
 
 
-def pagerank(
+def rank_links(
     spark: SparkSession,
     links: DataFrame,
     damping: float = 0.85,
@@ -40,19 +40,16 @@ def pagerank(
 
 
 def fixed_point_stop(damping: float, rel_tol: float) -> float:
-    """The ``delta`` below which every rank is within ``rel_tol`` of the fixed point.
+    """The largest change of any page below which every rank is within ``rel_tol`` of the fixed point.
 
-    The update is a contraction with factor ``d`` in the L1 norm (each page passes on
-    at most its rank), so after an update with change ``delta`` the L1 distance to the
-    fixed point is at most ``d / (1 - d) * delta``; every fixed-point rank is at least
-    ``1 - d``, which turns the L1 bound into a bound on each page's relative error. Half
-    of the tolerance is kept as a margin for rounding.
+    What is left to add to the ranks is at most ``eps * sum_j (d M)^j 1`` when no page changed
+    by more than ``eps``, and the fixed point itself is ``(1 - d) * sum_j (d M)^j 1``. So no
+    page's relative error exceeds ``eps / (1 - d)``, whatever the size of the graph. Half of
+    the tolerance is kept as a margin for rounding.
     """
     if not 0.0 <= damping < 1.0:
         raise ValueError("the fixed point needs 0 <= damping < 1")
-    if damping == 0.0:
-        return float("inf")
-    return 0.5 * rel_tol * (1.0 - damping) ** 2 / damping
+    return float("inf") if damping == 0.0 else 0.5 * rel_tol * (1.0 - damping)
 
 
 def fixed_point_ranks(
@@ -69,19 +66,25 @@ def fixed_point_ranks(
     ``start`` optionally gives ``(id, rank)`` to start from (a warm start); pages of the
     graph missing from it start at 1.0, and the result does not depend on it. The bound
     holds after any update whose change is small enough, so ``steps_per_pass`` updates
-    are chained per written state and the bound is tested once per pass.
+    are chained per written state and the bound is tested once per pass. Raises an error
+    when ``max_iter`` updates don't reach it.
     """
     edges = collapse_edges(links)
     state = active_state(edges, start)
-    return run_rank_loop(
+    stop = fixed_point_stop(damping, rel_tol)
+    result = run_rank_loop(
         spark,
         edges,
         state,
         damping=damping,
         max_iter=max_iter,
-        min_diff=fixed_point_stop(damping, rel_tol),
+        min_diff=stop,
         steps_per_pass=steps_per_pass,
+        change=F.max,
     )
+    if not result.reached:
+        raise RuntimeError(f"the ranks are not within {rel_tol} of the fixed point after {max_iter} updates")
+    return result
 
 
 def active_state(edges: DataFrame, start: DataFrame | None = None) -> DataFrame:

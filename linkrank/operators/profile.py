@@ -25,16 +25,16 @@ def in_link_counts(web_links: DataFrame) -> DataFrame:
     )
 
 
-def distinct_linkers_estimate(web_links: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(id, linking_pages)``: HyperLogLog++ estimate of distinct sources per target.
+def distinct_linkers_estimate(web_links: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(id, linking_pages)``: HyperLogLog estimate of distinct sources per target.
 
-    At ``rsd=0.01`` the HLL++ sketch is exact for small counts (sparse encoding) and its
-    error is a few tenths of a percent otherwise; it is merged map-side, so the state per
-    target is bounded however many links the page receives.
+    The sketch lists small counts exactly and grows up to ``2**lg_k`` bins, where its error
+    is about one per cent. Sketches are merged map-side, so the state per target is bounded
+    however many links the page receives.
     """
     links = link_rows(web_links)
     return links.groupBy(F.col("dst").alias("id")).agg(
-        F.approx_count_distinct("src", rsd).alias("linking_pages")
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_k)).alias("linking_pages")
     )
 
 

@@ -38,7 +38,7 @@ def apply_damping(inflow: DataFrame, damping: float = 0.85) -> DataFrame:
     return inflow.select("id", damped(F.col("inflow"), damping).alias("rank"))
 
 
-def pagerank_step(state: DataFrame, damping: float = 0.85) -> DataFrame:
+def rank_step(state: DataFrame, damping: float = 0.85) -> DataFrame:
     """One synchronous update of ``(id, rank, outlinks)``.
 
     The new state holds every page that has out-links or receives a share; out-link

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import profile, tables
 from linkrank.operators.graph import build_adjacency, link_rows
-from linkrank.operators.pagerank import fixed_point_ranks, pagerank
+from linkrank.operators.link_rank import fixed_point_ranks, rank_links
 from linkrank.operators.ranking import current_urls
 from linkrank.plans.pipeline import rank_pages
 from linkrank.plans.tables import read_table
@@ -47,7 +47,7 @@ def in_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_linkers_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct linking pages per target page (HyperLogLog++)."""
+    """Estimated distinct linking pages per target page (HyperLogLog)."""
     return profile.distinct_linkers_estimate(_links(spark, tables_dir))
 
 
@@ -90,7 +90,7 @@ def initial_rank_state(spark: SparkSession, tables_dir: str, output: str | None
 def rank_state_text_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """State 1 written as ``ranks1`` text and read back: ``(id, rank, outlinks)``."""
     links = link_rows(_links(spark, tables_dir))
-    ranks = pagerank(spark, links, DAMPING, 1, 0.0).ranks.select("id", "rank")
+    ranks = rank_links(spark, links, DAMPING, 1, 0.0).ranks.select("id", "rank")
     adjacency = build_adjacency(links).select("id", "outlinks")
     state = ranks.join(adjacency, "id", "left").select(
         "id", "rank", F.coalesce(F.col("outlinks"), F.array().cast("array<bigint>")).alias("outlinks")
@@ -119,7 +119,7 @@ def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranking_text_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The written ranking file of the five-iteration ranks, read back as ``(place, line)``."""
-    ranks = pagerank(spark, link_rows(_links(spark, tables_dir)), DAMPING, 5, 0.0).ranks.select("id", "rank")
+    ranks = rank_links(spark, link_rows(_links(spark, tables_dir)), DAMPING, 5, 0.0).ranks.select("id", "rank")
     ranking = ranks.join(_urls(spark, tables_dir), "id", "left")
     path = write_ranking(ranking, f"{output or scratch_dir(spark, 'ranking-text')}/ranking")
     return read_ranking_lines(spark, path)

@@ -16,7 +16,7 @@ from linkrank.operators import hosts, ranking
 from linkrank.operators.graph import collapse_edges, initial_state, link_rows
 from linkrank.operators.iterate import run_rank_loop
 from linkrank.operators.ordering import with_place
-from linkrank.operators.pagerank import fixed_point_ranks, pagerank
+from linkrank.operators.link_rank import fixed_point_ranks, rank_links
 from linkrank.plans.tables import read_table
 from linkrank.session import scratch_dir
 
@@ -38,7 +38,7 @@ def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def five_iteration_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, rank)`` after exactly five updates at d = 0.85."""
-    res = pagerank(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, 0.0)
+    res = rank_links(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, 0.0)
     return res.ranks.select("id", "rank")
 
 
@@ -49,13 +49,13 @@ def rank_five_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_until_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks at the first iteration whose total change is below 0.01 (cap 50)."""
-    res = pagerank(spark, _links(spark, tables_dir), DAMPING, 50, THRESHOLD)
+    res = rank_links(spark, _links(spark, tables_dir), DAMPING, 50, THRESHOLD)
     return res.ranks.select("id", "rank", F.col("iteration").cast("int"))
 
 
 def convergence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(iteration, delta)`` for every update the loop runs (cap 5, threshold 0.01)."""
-    return pagerank(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, THRESHOLD).trace
+    return rank_links(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, THRESHOLD).trace
 
 
 def stop_iteration_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stop_iteration_by_threshold(spark: SparkSession, tables_dir: str) -> DataFra
     """
     thetas = [1000.0, 100.0, 10.0, 1.0, 0.1, 0.01]
     cap = 50
-    trace = pagerank(spark, _links(spark, tables_dir), DAMPING, cap, min(thetas)).trace
+    trace = rank_links(spark, _links(spark, tables_dir), DAMPING, cap, min(thetas)).trace
     grid = F.explode(F.array(*[F.lit(t) for t in thetas])).alias("theta")
     stops = (
         trace.select(grid, "iteration", "delta")
@@ -119,7 +119,7 @@ def rank_mass_by_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
         ).write.mode("append").parquet(out)
 
-    pagerank(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, 0.0, on_state=record)
+    rank_links(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, 0.0, on_state=record)
     return spark.read.parquet(out).select(F.col("iteration").cast("int"), "pages", "total_rank", "dangling_rank")
 
 
@@ -152,8 +152,8 @@ def unresolved_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best pages after five updates, with URLs: ``(place, id, url, rank)``."""
-    ranked = ranked_pages_with_urls(spark, tables_dir)
-    return ranking.top_pages(ranked, 10).select("place", "id", "url", "rank")
+    top = ranking.top_pages(five_iteration_ranks(spark, tables_dir), 10)
+    return ranking.attach_urls(top, _urls(spark, tables_dir), on_missing="null").select("place", "id", "url", "rank")
 
 
 def sorted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +222,8 @@ def rank_growth_mid_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_links = read_table(spark, tables_dir, "web_links")
     cutoff = F.timestamp_seconds(F.lit(int(MID_MONTH.timestamp())))
     early = link_rows(web_links.where(F.col("seen_at") < cutoff))
-    before = pagerank(spark, early, DAMPING, ITERATIONS, 0.0).ranks.select("id", F.col("rank").alias("rank_before"))
-    after = pagerank(spark, link_rows(web_links), DAMPING, ITERATIONS, 0.0).ranks.select(
+    before = rank_links(spark, early, DAMPING, ITERATIONS, 0.0).ranks.select("id", F.col("rank").alias("rank_before"))
+    after = rank_links(spark, link_rows(web_links), DAMPING, ITERATIONS, 0.0).ranks.select(
         "id", F.col("rank").alias("rank_after")
     )
     return after.join(before, "id", "left").select(

@@ -17,7 +17,8 @@ from linkrank.streaming import feeds, rerank
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, tables_dir, name).schema
-    return feeds.read_feed(spark, tables_dir, schema, file_pattern=f"{name}.parquet")
+    # As a pattern, the path may be a single file or a folder of part files.
+    return feeds.read_feed(spark, f"{tables_dir}/{{{name}.parquet}}", schema)
 
 
 def stream_link_dedupe(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import build_adjacency
 from linkrank.operators.iterate import validate_parameters
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.link_rank import rank_links
 from linkrank.operators.ranking import attach_urls
 from linkrank.session import path_exists
 from linkrank.sources.rank_state import state_path, write_rank_state
@@ -73,7 +73,7 @@ def rank_pages(
         write_rank_state(with_links, output, step, mode)
 
     try:
-        res = pagerank(spark, links, damping, max_iter, min_diff, on_state=save if keep_states else None)
+        res = rank_links(spark, links, damping, max_iter, min_diff, on_state=save if keep_states else None)
     finally:
         if adjacency is not None:
             adjacency.unpersist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.graph import link_rows
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.link_rank import rank_links
 from linkrank.session import list_names
 
 
@@ -27,7 +27,7 @@ def rerank_on_arrival(
         # Batches above this one may exist from a run that failed after writing them;
         # only batches up to the current one count.
         everything = spark.read.parquet(received).where(F.col("batch") <= batch_id)
-        ranks = pagerank(spark, link_rows(everything), damping, iterations, 0.0).ranks.select("id", "rank")
+        ranks = rank_links(spark, link_rows(everything), damping, iterations, 0.0).ranks.select("id", "rank")
         ranks.write.mode("overwrite").parquet(f"{out}/rankings/batch={batch_id}")
 
     return (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rank_helpers import as_dict, links_df
 from linkrank.operators.ordering import top_per_group, with_place
-from linkrank.operators.pagerank import fixed_point_ranks, pagerank
-from linkrank.operators.step import pagerank_step
+from linkrank.operators.link_rank import fixed_point_ranks, rank_links
+from linkrank.operators.step import rank_step
 
 graphs = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=40)
 
@@ -34,7 +34,7 @@ def brute_force(pairs, d, k):
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(pairs=graphs, d=st.sampled_from([0.5, 0.85, 1.0]), k=st.integers(1, 4))
 def test_loop_matches_brute_force(spark, pairs, d, k):
-    got = as_dict(pagerank(spark, links_df(spark, pairs), d, k, 0.0).ranks)
+    got = as_dict(rank_links(spark, links_df(spark, pairs), d, k, 0.0).ranks)
     want = brute_force(pairs, d, k)
     assert got.keys() == want.keys()
     assert all(abs(got[v] - want[v]) < 1e-9 for v in want)
@@ -49,9 +49,9 @@ def test_repeated_steps_equal_the_loop(spark, pairs):
         lists.setdefault(s, []).append(t)
     state = spark.createDataFrame([(s, 1.0, sorted(ts)) for s, ts in lists.items()], "id bigint, rank double, outlinks array<bigint>")
     for _ in range(3):
-        state = pagerank_step(state, 0.85)
+        state = rank_step(state, 0.85)
     stepped = as_dict(state)
-    looped = as_dict(pagerank(spark, links_df(spark, pairs), 0.85, 3, 0.0).ranks)
+    looped = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 3, 0.0).ranks)
     assert stepped.keys() == looped.keys()
     assert all(abs(stepped[v] - looped[v]) < 1e-12 for v in looped)
 

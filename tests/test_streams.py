@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import tables
+from linkrank.operators import profile, tables
+from linkrank.plans import link_streams
 from linkrank.streaming import feeds, rerank
 
 
@@ -67,9 +68,26 @@ def test_rerank_last_refresh_equals_batch(spark, feed_dir, workdir):
     stream = feeds.read_feed(spark, folder, links.schema, "*.parquet", max_files=2)
     feeds.run_to_end(rerank.rerank_on_arrival(spark, stream, f"{workdir}/o", f"{workdir}/c"))
     from linkrank.operators.graph import link_rows
-    from linkrank.operators.pagerank import pagerank
+    from linkrank.operators.link_rank import rank_links
 
-    batch = {r.id: r.rank for r in pagerank(spark, link_rows(links), 0.85, 5, 0.0).ranks.collect()}
+    batch = {r.id: r.rank for r in rank_links(spark, link_rows(links), 0.85, 5, 0.0).ranks.collect()}
     got = {r.id: r.rank for r in rerank.latest_ranking(spark, f"{workdir}/o").collect()}
     assert got.keys() == batch.keys()
     assert all(abs(got[k] - batch[k]) < 1e-9 for k in got)
+
+
+def test_tables_may_be_folders_of_part_files(spark, feed_dir, tmp_path):
+    _, links = feed_dir
+    links.repartition(3).write.parquet(f"{tmp_path}/web_links.parquet")
+    got = link_streams.stream_in_link_counts(spark, str(tmp_path)).select("id", "in_links")
+    want = links.where("dst IS NOT NULL").groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_estimated_linkers_are_close_and_exact_for_few(spark, tables_root):
+    links = spark.read.parquet(os.path.join(tables_root, "sf0.1", "web_links.parquet"))
+    exact = profile.in_link_counts(links).select("id", F.col("linking_pages").alias("exact"))
+    off = F.abs(F.col("linking_pages") - F.col("exact"))
+    both = profile.distinct_linkers_estimate(links).join(exact, "id")
+    assert both.count() == exact.count()
+    assert both.where((off > 0.05 * F.col("exact")) | ((F.col("exact") <= 40) & (off > 0))).count() == 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rank_helpers import as_dict, links_df
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.link_rank import rank_links
 from linkrank.plans import dump_files
 from linkrank.plans.pipeline import rank_pages
 from linkrank.sources import graph_text
@@ -88,7 +88,7 @@ def test_bad_edge_line_fails_naming_file_and_line(spark, workdir, bad, reason):
 def test_two_files_pool_their_edges(spark, workdir):
     root = write_files(workdir, {"one.txt": "2 1\n1 a\n2 b\n1 2", "two.txt": "3 2\n1 a\n2 b\n3 c\n1 2\n1 3\n"})
     links = graph_text.union_graph_files(graph_text.read_graph_lines(spark, root))
-    ranks = as_dict(pagerank(spark, links, 0.85, 1, 0.0).ranks)
+    ranks = as_dict(rank_links(spark, links, 0.85, 1, 0.0).ranks)
     assert abs(ranks[2] - 0.716666667) < 1e-8 and abs(ranks[3] - 0.433333333) < 1e-8
 
 
@@ -109,7 +109,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, workdir):
 
 
 def test_rank_state_round_trip_and_write_modes(spark, workdir):
-    state1 = pagerank(spark, links_df(spark, [(1, 2), (1, 3), (2, 1), (2, 4), (3, 2), (5, 2), (5, 3), (5, 4), (5, 1)]), 0.85, 1, 0.0)
+    state1 = rank_links(spark, links_df(spark, [(1, 2), (1, 3), (2, 1), (2, 4), (3, 2), (5, 2), (5, 3), (5, 4), (5, 1)]), 0.85, 1, 0.0)
     ranks = state1.ranks.select("id", "rank")
     lists = spark.createDataFrame([(1, [2, 3]), (2, [1, 4]), (3, [2]), (5, [1, 2, 3, 4])], "id bigint, outlinks array<bigint>")
     state = ranks.join(lists, "id", "left").select("id", "rank", F.coalesce("outlinks", F.array().cast("array<bigint>")).alias("outlinks"))
