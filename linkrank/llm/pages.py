@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as part of a page's text.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"}
+#: All that can stand in a page's head. Anything else ends it, as its end tag may be left out.
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Controls and forms: shown, but never main text.
 CONTROLS = {"form", "button", "select", "textarea", "input", "label", "fieldset", "dialog"}
 #: Elements that start or end a block of text. All others are part of the running text.
@@ -83,6 +85,8 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD and self.open[-1][0] in ("head", "title"):
+            self._close("head")
         if tag in BLOCKS:
             self._end_block()
             if self.open[-1][0] == "p" or tag in ("p", "li") and any(o[0] == tag for o in self.open[-8:]):
@@ -115,6 +119,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         if not self.open[-1][3]:
             self.parts.append(data)
             if self.links:

@@ -106,6 +106,20 @@ def test_main_text_leaves_out_boilerplate():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><body><p>One two</p></body></html>",
+        "<head><title>T</title><meta charset=utf-8><p>One two</p>",
+        "<head><title>T<body class=a><p>One two</p>",
+        "<head><noscript><p>Hidden</p></noscript><style>b {}</style><article>One two",
+        "<head><title>T</title>\n<script>1</script>One two",
+    ],
+)
+def test_a_head_may_lack_its_end_tag(page):
+    assert pages.main_text(page.replace("One two", "One two " * 20)) == ("One two " * 20).strip()
+
+
 def test_bpe_chunks_give_the_ids_of_the_whole_text(docs, texts):
     ranks = bpe.default_ranks()
     encode = bpe._encoding(ranks).encode_ordinary
