@@ -46,42 +46,82 @@ BOILERPLATE_WORDS = set(
 )
 CONTENT_WORDS = set("article body content entry main post story text".split())
 
-_WORDS = re.compile(r"[a-z]+")
+#: A word after one of these names something that an element has or is about, not what it is.
+QUALIFIERS = set("category has no tag with without".split())
+
+_WORDS = re.compile(r"[a-z]+|\s+")
+
+
+def _named(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words in class, id and role that say what an element is."""
+    found = set()
+    for name, value in attrs:
+        if value and name in ("class", "id", "role"):
+            before = ""
+            for word in _WORDS.findall(value.lower()):
+                if before not in QUALIFIERS:
+                    found.add(word)
+                before = word
+    return found
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, evidence, parent, linked characters)."""
+    """Collects blocks as (text, innermost element, parent, linked characters)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # One entry for each open element: name, evidence, number, hidden.
-        self.open: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
-        self.links = self.elements = 0
+        # One entry for each open element: name, number, number of its block, hidden.
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+        # One entry for each element: number of the one around it, name, what class, id and role call it.
+        self.elements: list[tuple[int, str, set[str]]] = [(0, "", set())]
+        self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, float, int, int]] = []
-
-    def _evidence(self, tag: str, attrs: list[tuple[str, str | None]], around: float) -> float:
-        own = ELEMENT_COST.get(tag, 0.0)
-        if tag == "header" and around > 0:
-            own = 0.0  # an article's own heading
-        if tag in CONTROLS:
-            own = -12.0
-        for name, value in attrs:
-            if value and name in ("class", "id", "role"):
-                words = set(_WORDS.findall(value.lower()))
-                if words & BOILERPLATE_WORDS:
+        self.blocks: list[tuple[str, int, int, int]] = []
+
+    def _around_main_text(self) -> set[int]:
+        """The elements around the page's main element, or around its longest article if it has none."""
+        texts = [i for i, (_, tag, named) in enumerate(self.elements) if tag in ("article", "main") and not named & BOILERPLATE_WORDS]
+        if not texts:
+            return set()
+        sizes = [0] * len(self.elements)
+        for text, element, _, _ in self.blocks:
+            sizes[element] += len(text)
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[i][0]] += sizes[i]
+        at, around = max(texts, key=lambda i: (self.elements[i][1] == "main", sizes[i])), set()
+        while at:
+            at = self.elements[at][0]
+            around.add(at)
+        return around
+
+    def evidence(self) -> list[float]:
+        """What every element says about the text in it.
+
+        The innermost element with evidence counts, but boilerplate holds no content. Pages often name
+        a wrapper of everything after one of its parts, so words don't count around the main text.
+        """
+        wrappers, found, inside = self._around_main_text(), [0.0], [False]
+        for i, (parent, tag, named) in enumerate(self.elements[1:], 1):
+            around, own = found[parent], ELEMENT_COST.get(tag, 0.0)
+            if tag == "header" and around > 0:
+                own = 0.0  # an article's own heading
+            if tag in CONTROLS:
+                own = -12.0
+            if named and i not in wrappers and tag not in ("html", "body"):
+                if named & BOILERPLATE_WORDS - ({"header"} if inside[parent] else set()):
                     own = min(own, -12.0)
-                elif words & CONTENT_WORDS:
+                elif named & CONTENT_WORDS:
                     own = max(own, 3.0) if own >= 0 else own
-        # The innermost element with evidence counts, but boilerplate holds no content.
-        return around if own == 0 or around <= -10 else own
+            found.append(around if own == 0 or around <= -10 else own)
+            inside.append(inside[parent] or tag in ("article", "main"))
+        return found
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, evidence, number, _ = self.open[-1]
-            self.blocks.append((text, evidence, number, self.linked))
+            _, element, number, _ = self.open[-1]
+            self.blocks.append((text, element, number, self.linked))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,10 +135,10 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        self.elements += 1
         _, around, number, hidden = self.open[-1]
-        inner = self.elements if tag in BLOCKS else number
-        self.open.append((tag, self._evidence(tag, attrs, around), inner, hidden or tag in HIDDEN))
+        element = len(self.elements)
+        self.elements.append((around, tag, _named(attrs) if attrs else set()))
+        self.open.append((tag, element, element if tag in BLOCKS else number, hidden or tag in HIDDEN))
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,9 +167,11 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
     def finish(self) -> list[tuple[str, float, int, int]]:
+        """Blocks as (text, evidence, parent, linked characters)."""
         self.close()
         self._end_block()
-        return self.blocks
+        evidence = self.evidence()
+        return [(text, evidence[element], parent, linked) for text, element, parent, linked in self.blocks]
 
 
 def block_score(text: str, evidence: float, linked: int) -> float:

@@ -106,6 +106,27 @@ def test_main_text_leaves_out_boilerplate():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<body class="single-post has-sidebar"><p>', ""),
+        ('<body class="header-fixed"><article><p>', "</article>"),
+        ('<div class="content-with-sidebar"><p>', "</div>"),
+        ('<div id="content-sidebar-wrap"><main><p>', '</main><div class="sidebar"><p>More</p></div></div>'),
+        ('<div class="widget"><div class="widget"><article class="post tag-social"><p>', "</article></div></div>"),
+        ("<article><p>", '</article><div class="related"><article><p>Another text to read</p></article></div>'),
+    ],
+)
+def test_wrappers_named_after_a_part_keep_the_main_text(before, after):
+    text = " ".join([SENTENCE] * 3)
+    assert pages.main_text(before + text + after) == text
+
+
+def test_an_article_keeps_its_heading():
+    page = '<header class="header"><p>Site</p></header><article><header class="entry-header"><h1>Head</h1></header><p>One two</p></article>'
+    assert pages.main_text(page) == "Head\nOne two"
+
+
 @pytest.mark.parametrize(
     "page",
     [
