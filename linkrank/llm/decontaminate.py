@@ -1,18 +1,12 @@
 """Finds benchmark items inside documents, also where words were changed, added or dropped.
 
-Edit distance between word sequences has no cheap index, Hamming distance has. The random walk
-of Chakraborty, Goldenberg and Koucky turns one into the other: it copies the current word at
-every step, and a random bit, drawn for the step and that word, says whether to move on. Two
-similar sequences walk in step except for a few steps after each edit.
-
-* Every position of every document starts a window of the size of the items. Items are grouped by
-  length, so that windows fit them.
-* A repetition has its own random bits and :data:`SAMPLED` sampled steps. A window is a candidate for
-  an item when their walks hold the same words at all of these steps. Walks stop at the first
-  sampled step whose word no item has there, which is how most windows end.
-* An unchanged copy always is a candidate. With :data:`REPETITIONS` repetitions, so are over nine in
-  ten copies in which one word in twenty was edited.
-* Every candidate is verified by the exact edit distance between the item and the text around it.
+An item with at most ``k`` edited words is cut into ``k + 1`` pieces of equal length. Each edit
+touches one piece at most, so one piece is left as it was, and no match is missed wherever its edits lie.
+
+* The pieces' hashes are looked up at every position of every document. A piece that is found
+  says where its item would lie.
+* Places of the same item that overlap are joined, so that each part of a document is read once an item.
+* Every place is verified by the exact edit distance between the item and the text there.
 
 Documents are searched where they lie. The items go to every task, so their total size is checked.
 """
@@ -27,11 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.word_hashes import BY_LETTER, batched, hash_words
+from linkrank.llm.word_hashes import BY_LETTER, batched, hash_words, mix
 
-SAMPLED, REPETITIONS = 4, 8
-#: A walk takes one bit of a 64-bit hash a step, the highest first.
-_LONGEST_WALK = 60
+#: Words of a piece that are looked up; longer pieces are told by their beginning.
+_LONGEST_PIECE = 8
 _MATCH = "array<struct<item_id:long,edits:int,start:int,end:int>>"
 
 
@@ -47,51 +40,37 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-class _Repetition:
-    """One set of random bits and sampled steps for items of about one length."""
-
-    def __init__(self, items: dict[int, np.ndarray], walk: int, seed: int) -> None:
-        rng = np.random.default_rng(seed)
-        self.factor = np.uint64(int(rng.integers(1, 2**62)) * 2 + 1)
-        self.steps = np.sort(rng.choice(walk, min(SAMPLED, walk), replace=False)).tolist()
-        self.seen = [np.zeros(1 << 16, bool) for _ in self.steps]
-        self.items: dict[bytes, list[int]] = defaultdict(list)
-        for item_id, words in items.items():
-            sampled = list(self._walk(words, np.zeros(1, np.int64)))
-            for table, (_, value) in zip(self.seen, sampled, strict=True):
-                table[value & np.uint64(0xFFFF)] = True
-            self.items[b"".join(value.tobytes() for _, value in sampled)].append(item_id)
-
-    def _walk(self, words: np.ndarray, at: np.ndarray, known: list[np.ndarray] | None = None):
-        """Yields, for each sampled step, which walks still run and the words they hold.
-
-        With ``known``, walks end at a word whose low bits no item has at that step.
-        """
-        bits = words * self.factor
-        running, step, last = np.arange(len(at)), 0, len(words) - 1
-        for i, sampled in enumerate(self.steps):
-            while step < sampled:
-                at = at + ((bits[at] >> np.uint64(63 - step)) & np.uint64(1)).astype(np.int64)
-                np.minimum(at, last, out=at)
-                step += 1
-            value = words[at]
-            if known is not None:
-                keep = np.flatnonzero(known[i][value & np.uint64(0xFFFF)])
-                running, at, value = running[keep], at[keep], value[keep]
-            yield running, value
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Positions and items whose sampled words agree."""
-        held = []
-        running = np.arange(len(words))
-        for running, value in self._walk(words, running, self.seen):
-            held.append((running, value))
-        if len(running) == 0:
-            return
-        keys = np.stack([value[np.searchsorted(alive, running)] for alive, value in held], axis=1)
-        for position, key in zip(running.tolist(), keys):
-            for item_id in self.items.get(key.tobytes(), ()):
-                yield position, item_id
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words."""
+    count = max(0, len(words) - length + 1)
+    total = np.full(count, length, np.uint64)
+    for i in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
+    return mix(total)
+
+
+class _Pieces:
+    """The pieces of one length of all items, sorted by their hashes."""
+
+    def __init__(self, length: int, pieces: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
+        self.length = length
+        hashes = np.concatenate([h for h, _, _ in pieces])
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.offsets = np.concatenate([at for _, at, _ in pieces])[order]
+        self.items = np.repeat([item for _, _, item in pieces], [len(h) for h, _, _ in pieces])[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[hashes & np.uint64(0xFFFFF)] = True
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every piece found: its item's number, where it lies and where the item would begin."""
+        runs = _runs(words, self.length)
+        at = np.flatnonzero(self.seen[runs & np.uint64(0xFFFFF)])
+        low, high = (np.searchsorted(self.hashes, runs[at], side) for side in ("left", "right"))
+        counts = high - low
+        at, low = np.repeat(at, counts), np.repeat(low - np.cumsum(counts) + counts, counts)
+        piece = low + np.arange(len(at))
+        return self.items[piece], at, at - self.offsets[piece]
 
 
 class Finder:
@@ -99,31 +78,41 @@ class Finder:
 
     def __init__(self, items: dict[int, str], tolerance: float) -> None:
         hashes, first = hash_words(list(items.values()), BY_LETTER)
-        self.words = {k: hashes[a:b] for k, a, b in zip(items, first, first[1:]) if b > a}
-        self.most = {k: int(tolerance * len(w)) for k, w in self.words.items()}
-        by_length: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for k, w in self.words.items():
-            by_length[1 << (len(w).bit_length() - 1)][k] = w
-        self.repetitions = [
-            _Repetition(group, min(length, _LONGEST_WALK), 1000 * length + r)
-            for length, group in sorted(by_length.items())
-            for r in range(REPETITIONS)
-        ]
+        found = [(k, hashes[a:b]) for k, a, b in zip(items, first, first[1:]) if b > a]
+        self.ids, self.words = [k for k, _ in found], [w for _, w in found]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.most = (tolerance * self.sizes).astype(np.int64)
+        by_length = defaultdict(list)
+        for item, (words, most) in enumerate(zip(self.words, self.most.tolist())):
+            piece = len(words) // (most + 1)
+            length, at = min(piece, _LONGEST_PIECE), np.arange(most + 1) * piece
+            by_length[length].append((_runs(words, length)[at], at, item))
+        self.pieces = [_Pieces(length, pieces) for length, pieces in sorted(by_length.items())]
+
+    def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Where items may lie: number of the text, number of the item, first and end word."""
+        found = [p.places(words) for p in self.pieces]
+        if not sum(len(item) for item, _, _ in found):
+            return
+        item, at, start = (np.concatenate(column) for column in zip(*found))
+        text = np.searchsorted(first, at, side="right") - 1
+        order = np.lexsort((start, text, item))
+        item, text, start = item[order], text[order], start[order]
+        begin = np.maximum(first[text], start - self.most[item])
+        end = np.minimum(first[text + 1], start + self.sizes[item] + self.most[item])
+        new = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (begin[1:] > end[:-1])]))
+        last = np.concatenate([new[1:], [len(item)]]) - 1
+        yield from zip(text[new].tolist(), item[new].tolist(), begin[new].tolist(), end[last].tolist())
 
     def find(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """For each text, its items as (item id, edits, first word, end word), best match of each."""
         words, first = hash_words(texts, BY_LETTER)
         found: list[dict[int, tuple[int, int, int, int]]] = [{} for _ in texts]
-        if len(words) == 0:
-            return [[] for _ in texts]
-        candidates = sorted({c for r in self.repetitions for c in r.candidates(words)})
-        texts_of = np.searchsorted(first, [c[0] for c in candidates], side="right") - 1
-        for (position, item_id), i in zip(candidates, texts_of.tolist()):
+        for i, number, begin, end in self._places(words, first):
+            item_id, item, most = self.ids[number], self.words[number], int(self.most[number])
             best = found[i].get(item_id)
-            if best and (best[1] == 0 or best[2] <= position < best[3]):
+            if end - begin < len(item) - most or best and best[1] == 0:
                 continue
-            item, most = self.words[item_id], self.most[item_id]
-            begin, end = max(int(first[i]), position - most), min(int(first[i + 1]), position + len(item) + most)
             edits, stop = edit_distance_within(item, words[begin:end])
             if edits <= most and (best is None or edits < best[1]):
                 start = begin - int(first[i]) + max(0, stop - len(item))

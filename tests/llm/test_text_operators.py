@@ -63,6 +63,23 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in hits} == {(1, 7, 0), (2, 7, 2)}
 
 
+@pytest.mark.parametrize("size", [7, 16, 59, 300])
+@pytest.mark.parametrize("where", ["start", "middle", "end", "spread"])
+def test_items_are_found_wherever_their_edits_lie(size, where):
+    rng, most = np.random.default_rng(size), int(0.15 * size)
+    items = {i: [f"w{w}" for w in rng.integers(0, 5000, size)] for i in range(40)}
+    edited = {"start": range(most), "middle": range(size // 2, size // 2 + most), "end": range(size - most, size)}
+    texts = []
+    for words in items.values():
+        at = edited.get(where) or rng.choice(size, most, replace=False).tolist()
+        kinds = rng.integers(0, 3, size)
+        copy = [[["new"], [], [w, "new"]][kinds[i]] if i in at else [w] for i, w in enumerate(words)]
+        texts.append(" ".join(["before"] * 30 + sum(copy, []) + ["after"] * 30))
+    found = decontaminate.Finder({i: " ".join(words) for i, words in items.items()}, 0.15).find(texts)
+    assert [[m[0] for m in f] for f in found] == [[i] for i in items]
+    assert all(m[1] <= most for f in found for m in f)
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = 'mail bo.b@mail.example.com or +1 (555) 555-0100, from 10.0.0.1 not 10.0.0.256; token = "0123456789abcdef0123456789abcdef"'
     docs = spark.createDataFrame([(text,), (None,)], "text string")
