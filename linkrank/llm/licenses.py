@@ -13,6 +13,7 @@ empty text has no passages; repeated passages of a document count once each, by
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 
@@ -21,19 +22,91 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.expressions import let
 
-#: Notices and short licence texts, by SPDX identifier. One licence may have several.
+
+def _gnu(name: str, title: str, version: str) -> list[tuple[str, str]]:
+    """A notice and the usual file headers of a GNU licence."""
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    later = (
+        f"{free} {title} as published by the Free Software Foundation, either version {version} of the License, or (at "
+        "your option) any later version."
+    )
+    only = f"{free} {title} version {version} as published by the Free Software Foundation."
+    rest = (
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {title} for more details. "
+        f"You should have received a copy of the GNU {title} along with this program. If not, see "
+        "<https://www.gnu.org/licenses/>."
+    )
+    notice = f"This work is licensed under the GNU {title}, version {version}."
+    return [(name, t) for t in (notice, later, only, f"{later} {rest}", f"{only} {rest}")]
+
+
+def _creative_commons(code: str, title: str) -> list[tuple[str, str]]:
+    return [
+        (f"CC-{code}-4.0", f"Licensed under CC {code} 4.0."),
+        (f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License."),
+    ]
+
+
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+_MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+_MIT_WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+    "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+    "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_TWO = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTS = (
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the copyright holder."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_BSD_WARRANTY = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_ZERO_BSD = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+)
+_ISC = f"{_ZERO_BSD}, provided that the above copyright notice and this permission notice appear in all copies."
+_ISC_WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+    "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+    "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+    "THIS SOFTWARE."
+)
+
+#: Notices, file headers and short licence texts, by SPDX identifier. One licence may have several.
+#: "BSD" stands for passages that all BSD licences share.
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice shall be included in all "
-        "copies or substantial portions of the Software.",
-    ),
+    ("MIT", _MIT),
+    ("MIT", f"{_MIT} {_MIT_NOTICE}"),
+    ("MIT", f"{_MIT} {_MIT_NOTICE} {_MIT_WARRANTY}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -41,23 +114,43 @@ TEMPLATES: list[tuple[str, str]] = [
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
+    *_gnu("GPL-1.0", "General Public License", "1"),
+    *_gnu("GPL-2.0", "General Public License", "2"),
+    *_gnu("GPL-3.0", "General Public License", "3"),
+    *_gnu("LGPL-2.0", "Library General Public License", "2"),
+    *_gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser General Public License", "3"),
+    *_gnu("AGPL-3.0", "Affero General Public License", "3"),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_TWO}"),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_TWO} {_BSD_WARRANTY}"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"3. {_BSD_NAMES}"),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_TWO} 3. {_BSD_NAMES}"),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_TWO} 3. {_BSD_NAMES} {_BSD_WARRANTY}"),
+    ("BSD-4-Clause", f"4. {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD} {_BSD_TWO} {_BSD_ADVERTS} 4. {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD} {_BSD_TWO} {_BSD_ADVERTS} 4. {_BSD_NAMES} {_BSD_WARRANTY}"),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", _ISC),
+    ("ISC", f"{_ISC} {_ISC_WARRANTY}"),
+    ("0BSD", f"{_ZERO_BSD}."),
+    ("0BSD", f"{_ZERO_BSD}. {_ISC_WARRANTY}"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *_creative_commons("BY", "Attribution"),
+    *_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    *_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 
 
+_TABLE = "array<struct<license:string,size:int,counts:array<struct<bigram:string,n:int>>,bigrams:array<string>>>"
+
+
 def template_table(spark: SparkSession) -> DataFrame:
     """:data:`TEMPLATES` as a table of ``license`` and ``template``."""
     return spark.createDataFrame(TEMPLATES, "license string, template string")
@@ -122,20 +215,12 @@ def scan(
         known = [("", Counter())]
     sizes = [c.total() for _, c in known]
     least, most = max(1, math.ceil(min(sizes) * lowest)), math.floor(max(sizes) / lowest)
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("license"),
-                F.lit(c.total()).alias("size"),
-                F.array(*[F.struct(F.lit(b).alias("bigram"), F.lit(n).alias("n")) for b, n in sorted(c.items())])
-                .cast("array<struct<bigram:string,n:int>>")
-                .alias("counts"),
-                F.array(*map(F.lit, sorted(c))).cast("array<string>").alias("bigrams"),
-            )
-            for name, c in known
-        ]
-    )
-
+    # One literal, as thousands of nested ones take long to plan.
+    rows = [
+        {"license": name, "size": c.total(), "counts": [{"bigram": b, "n": n} for b, n in sorted(c.items())], "bigrams": sorted(c)}
+        for name, c in known
+    ]
+    table = F.from_json(F.lit(json.dumps(rows)), _TABLE)
     vocabulary = sorted({b for _, c in known for b in c})
 
     def best(bigrams: Column) -> Column:

@@ -94,6 +94,44 @@ def test_license_notices_are_found(spark):
     assert [(r.doc_id, r.kind, r.at, r.license) for r in licenses.scan(docs, licenses.template_table(spark)).collect()] == [(1, "line", 1, "MIT")]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = (
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {0}\n"
+        "# as published by the Free Software Foundation; either\n# version {1} of the License, or (at your option) any later version.\n"
+    )
+    more = (
+        "#\n# This library is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU\n# {0} for more details.\n#\n"
+        "# You should have received a copy of the GNU {0}\n# along with this library; if not, write to the Free Software\n"
+        "# Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA\n"
+    )
+    gnu = {
+        "GPL-2.0": ("General Public License", "2"),
+        "GPL-3.0": ("General Public License", "3"),
+        "LGPL-2.1": ("Lesser General Public License", "2.1"),
+        "LGPL-3.0": ("Lesser General Public License", "3"),
+        "AGPL-3.0": ("Affero General Public License", "3"),
+    }
+    bsd = (
+        "Copyright (c) 2001, Some Body\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+        "permitted provided that the following conditions are met:\n\n* Redistributions of source code must retain the above "
+        "copyright notice, this\n  list of conditions and the following disclaimer.\n\n* Redistributions in binary form must "
+        "reproduce the above copyright notice,\n  this list of conditions and the following disclaimer in the documentation\n"
+        "  and/or other materials provided with the distribution.\n"
+    )
+    names = "\n* Neither the name of Some Body nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software without specific prior written permission.\n"
+    isc = (
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+        "that the above\ncopyright notice and this permission notice appear in all copies."
+    )
+    cases = [(k, text.format(*v)) for k, v in gnu.items() for text in (header, header + more)]
+    cases += [("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + names), ("ISC", isc)]
+    cases += [("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.scan(docs, licenses.template_table(spark)).where("kind = 'text'").collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("crowd", [4096, 1])
 def test_repeated_passages_go(docs, texts, crowd):
     data = [(t or "").encode() for t in texts]
