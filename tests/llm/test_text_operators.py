@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.repeats import remove_repeats
@@ -55,6 +56,14 @@ def test_near_duplicates_share_a_component(docs, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_one_row_of_each_group_stays(spark, texts):
+    a, b, c, d = texts[3:7]
+    rows = [(5, a), (5, a), (None, b), (None, c), (9, c), (2, d), (1, d), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(5, a), (None, b), (9, c), (1, d), (None, None), (7, "")])
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     edited = SENTENCE.replace("lazy", "sleepy").replace("old ", "")
     docs = spark.createDataFrame([(1, "a b c " + SENTENCE), (2, "d e " + edited + " f"), (3, "nothing to see"), (4, None)], "doc_id long, text string")
