@@ -64,7 +64,8 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, so that frequent words are encoded once.
 
     Such a tokenizer always starts a new word at a space after a visible character, and at the
-    last space before one. Cut there, a text's parts have the ids they have within it.
+    last space before one. Cut there, a text's parts have the ids they have within it. Texts that hold
+    one of the tokenizer's added tokens, which may span such cuts, are encoded whole by the tokenizer.
     """
 
     _wide_gap = re.compile(r"\s (?:\s|\Z)")
@@ -77,6 +78,9 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         if tokenizer.normalizer is not None:
             raise ValueError("a tokenizer that changes texts before splitting them is not supported")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.tokenizer, self.added = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         model, letters, words = tokenizer.model, _byte_letters(), regex.compile(PATTERN).findall
 
         def word_ids(word: str) -> bytes:
@@ -88,7 +92,9 @@ class TextEncoder:
         self.later = _Remembered(lambda part: b"".join(map(ids, words(" " + part))))
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers, without special tokens."""
+        """The ids as little-endian unsigned 32-bit integers, without special tokens around the text."""
+        if any(token in text for token in self.added):
+            return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         parts = self._cuts.split(text) if self._wide_gap.search(text) else text.split(" ")
         return self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:]))
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
@@ -227,3 +228,11 @@ def test_token_files_round_trip(spark, docs, texts, workdir):
         assert (r.start, ids) == (start, [*encode(text or ""), 2])
         start += len(ids)
     assert [r.doc_id for r in token_files.read(spark, f"file://{workdir}/tokens", wanted=[4, 9]).collect()] == [4, 9]
+
+
+def test_added_tokens_have_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encode = Tokenizer.from_file(path), token_files.TextEncoder(path)
+    for text in ("One two<|endoftext|>three  four", "<|endoftext|>", "<|endoftext|> <|endoftext|>\n", "One <|endoftext> two"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encode("<|endoftext|>"), "<u4").tolist() == [50256]
