@@ -8,46 +8,43 @@ Recurrence (ranks are not normalised and pages without out-links pass nothing on
 
 The loop stops after the first k with ``delta_k < min_diff`` (strict) or at ``max_iter``.
 
-Plan of one iteration
----------------------
-* The state ``(keys, id, rank, out_degree)`` is read from the previous iteration's
-  Parquet files, so lineage never grows and a lost executor only re-runs one step.
-* When the state's files are small enough (checked against the session's broadcast
-  threshold before every iteration), all senders are broadcast to the edges in place.
-* Otherwise edges are split once by source. *Cold* sources (at most half an average
-  partition of targets each) are hash-partitioned by ``(edge_keys, src)`` and persisted,
-  so each iteration shuffles only the small state to meet them. *Hot* sources, whose
-  number is bounded by ``edges / hot_threshold``, keep the edges where the scan put them
-  and receive their shares through a broadcast of at most that many rows per run.
-* Contributions and the previous state are unioned and reduced by one ``groupBy(keys,
-  id)``; partial aggregation absorbs pages with huge in-degree, and the same pass yields
-  the previous rank needed for ``delta``.
+Plan of one update
+------------------
+* The targets of a source are split into *chunks* of bounded size, so a page that links to
+  a large part of the graph is spread over many tasks. The edges are partitioned by
+  ``(graph, src, chunk)`` once and kept; an update moves only the ranks.
+* Every page also has one *carry* row among the edges. It points from the page to itself,
+  passes no rank, and brings the page's old rank, out-degree and number of chunks into the
+  next state. An update therefore reads the state once: one join with the edges and one
+  ``groupBy(id)``. Updates can be chained without the plan doubling.
+* Partial aggregation absorbs pages with a huge in-degree.
+* States are written as Parquet under the session's checkpoint folder, so lineage never
+  grows and a lost executor re-runs at most the updates since the last one written. The
+  total change is taken while the state is written.
 * Several runs (dampings, submitted configurations, separate graphs) share the loop:
-  ``keys`` names the run columns, ``edge_keys`` the subset that selects the graph.
-  Runs that stop are frozen and leave the loop; only one number per iteration (how many
-  runs are still going) reaches the driver.
+  ``keys`` names the columns that tell apart rank trajectories, ``edge_keys`` the subset
+  that selects the graph.
 """
 
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from linkrank.session import broadcast_limit, path_bytes, remove_own_tree, scratch_dir
+from linkrank.session import remove_own_tree, scratch_dir
 
-# A hot source is one that alone holds more than this share of an average partition.
-HOT_SHARE_OF_PARTITION = 0.5
-# Upper bound on the number of hot sources per graph, so the broadcast of their shares
-# stays bounded whatever the size of the graph.
-MAX_HOT_SOURCES = 10_000
-# Up to this many runs in one loop, their per-step status rows are collected in one job.
-MAX_COLLECTED_RUNS = 10_000
+# Most distinct targets of one source that a chunk of edges holds.
+CHUNK_TARGETS = 100_000
+# Bytes of one edge row when sizing partitions.
+EDGE_ROW_BYTES = 48
+# Edges below which another task costs more than it saves.
+TASK_EDGES = 50_000
 
 
 def validate_parameters(damping: float, max_iter: int, min_diff: float) -> None:
@@ -60,212 +57,165 @@ def validate_parameters(damping: float, max_iter: int, min_diff: float) -> None:
         raise ValueError(f"min_diff must be a number, got {min_diff!r}")
 
 
-def _damping_col(damping: float | str) -> Column:
-    if isinstance(damping, str):
-        return F.col(damping).cast("double")
-    return F.lit(float(damping))
+def damped_sql(inflow: str, damping: float | str, base: str | None = None) -> str:
+    """SQL for ``(1 - d) * base + d * inflow``; a missing inflow counts 0.
 
-
-def _base_col(damping: float | str) -> Column:
-    """``1 - d`` taken in decimal, so that d = 0.85 gives exactly the double 0.15."""
+    ``damping`` is a number or the name of a column, ``base`` a column (1 by default).
+    ``1 - d`` is taken in decimal, so that d = 0.85 gives exactly the double 0.15.
+    """
     if isinstance(damping, str):
-        exact = F.lit(1).cast("decimal(38,18)") - F.col(damping).cast("string").cast("decimal(38,18)")
-        return exact.cast("double")
-    return F.lit(float(Decimal(1) - Decimal(repr(float(damping)))))
-
-
-def damped(inflow: Column, damping: float | str) -> Column:
-    """``(1 - d) + d * inflow``, with a missing inflow counting 0."""
-    return _base_col(damping) + _damping_col(damping) * F.coalesce(inflow, F.lit(0.0))
-
-
-@dataclass
-class PreparedEdges:
-    """Collapsed edges split by source heat and pinned for reuse across iterations."""
-
-    cold: DataFrame
-    hot: DataFrame | None
-    hot_sources: DataFrame | None
-    edge_keys: tuple[str, ...]
-    hot_threshold: int
-    pinned: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.pinned:
-            df.unpersist()
+        rest = f"CAST(1 - CAST(CAST({damping} AS STRING) AS DECIMAL(38,18)) AS DOUBLE)"
+    else:
+        damping = repr(float(damping))
+        rest, damping = f"{float(Decimal(1) - Decimal(damping))!r}D", f"{damping}D"
+    start = f"{rest} * coalesce({base}, 0D)" if base else rest
+    return f"({start} + {damping} * coalesce({inflow}, 0D))"
 
 
-# Bytes of one collapsed edge row (three longs) when sizing partitions.
-EDGE_ROW_BYTES = 24
+def damped(inflow: str, damping: float | str) -> Column:
+    """``(1 - d) + d * inflow`` for a column of shares received, a missing one counting 0."""
+    return F.expr(damped_sql(inflow, damping))
 
 
 def edge_partitions(spark: SparkSession, n_edges: int) -> int:
-    """Partitions for the pinned edges: about one advisory partition size each, and at
-    least the cluster's default parallelism, so neither tiny nor huge graphs misfit."""
+    """Partitions for the kept edges: at most about one advisory partition size each, and
+    enough for every core as soon as a task has some work to do."""
     advisory = spark._jsparkSession.sessionState().conf().getConfString(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"
     )
     target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
-    wanted = math.ceil(n_edges * EDGE_ROW_BYTES / max(target, 1))
-    return max(spark.sparkContext.defaultParallelism, wanted, 1)
+    even = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / TASK_EDGES))
+    return max(math.ceil(n_edges * EDGE_ROW_BYTES / max(target, 1)), even, 1)
 
 
-# Parquet state files expand several times when decoded into a hash relation.
-DECODED_SIZE_FACTOR = 4
+@dataclass
+class ChunkedGraph:
+    """Edges in chunks plus one carry row per page, partitioned and kept for the loop.
 
+    ``links``: ``(edge_keys, src, chunk, dst, mult, out_degree, chunks, <page columns>)``. On
+    carry rows ``mult`` is 0 and ``src = dst``; on all others the last columns are null.
+    """
 
-# Bytes of one state row (id, rank, out_degree, flags) when bounding the state's size.
-STATE_ROW_BYTES = 32
+    links: DataFrame
+    path: str
+    edge_keys: tuple[str, ...]
+    page_columns: tuple[str, ...] = ()
+
+    def pages(self) -> DataFrame:
+        """``(edge_keys, id, out_degree, chunks, <page columns>)`` of every page in a link."""
+        return self.links.where("mult = 0").select(
+            *self.edge_keys, F.col("src").alias("id"), "out_degree", "chunks", *self.page_columns
+        )
+
+    def first_state(self) -> DataFrame:
+        """Iteration 0: rank 1.0 for every page with an out-link."""
+        return self.pages().where("out_degree > 0").withColumn("rank", F.lit(1.0))
+
+    def release(self) -> None:
+        self.links.unpersist()
+        remove_own_tree(self.links.sparkSession, self.path)
 
 
-def prepare_edges(
+def chunk_graph(
     spark: SparkSession,
     edges: DataFrame,
     edge_keys: Sequence[str] = (),
-    hot_threshold: int | None = None,
-    state_copies: int = 1,
-) -> PreparedEdges:
-    """Split collapsed edges ``(edge_keys, src, dst, mult)`` into cold and hot parts.
-
-    ``hot_threshold`` is the number of distinct targets above which a source counts as
-    hot; by default it is chosen from the edge count so that at most
-    ``MAX_HOT_SOURCES`` sources per graph can qualify. When even the largest possible
-    state (two pages per edge, ``state_copies`` runs per graph) fits a broadcast, every
-    iteration broadcasts the state and the split is skipped.
+    chunk_targets: int = CHUNK_TARGETS,
+    page_values: DataFrame | None = None,
+) -> ChunkedGraph:
+    """Prepare collapsed edges ``(edge_keys, src, dst, mult)`` for :func:`rank_update`.
+
+    ``page_values`` ``(edge_keys, id, ...)`` adds columns that each page's row carries from
+    state to state; pages without a row there hold nulls.
     """
     keys = list(edge_keys)
-    edges = edges.select(*keys, "src", "dst", "mult").persist()
-    n_edges = edges.count()
-    n_parts = edge_partitions(spark, n_edges)
-    limit = broadcast_limit(spark)
-    largest_state = 2 * n_edges * max(state_copies, 1) * STATE_ROW_BYTES * DECODED_SIZE_FACTOR
-    if hot_threshold is None and limit > 0 and largest_state <= limit:
-        return PreparedEdges(edges, None, None, tuple(keys), n_edges + 1, [edges])
-    if hot_threshold is None:
-        per_partition = n_edges / max(n_parts, 1)
-        hot_threshold = max(
-            1,
-            math.ceil(per_partition * HOT_SHARE_OF_PARTITION),
-            math.ceil(n_edges / MAX_HOT_SOURCES),
-        )
-    targets = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("targets"))
-    # Bounded by n_edges / hot_threshold rows (per graph), hence safe to broadcast.
-    hot_sources = targets.where(F.col("targets") > hot_threshold).select(*keys, "src").persist()
-    n_hot = hot_sources.count()
-    pinned = [hot_sources]
-    join_cols = [*keys, "src"]
-    # Cold edges are pinned with persist(), not checkpoint(): a cached relation keeps its
-    # hash partitioning, so the per-iteration join shuffles only the state. Their lineage
-    # is one scan and one aggregation, so a lost executor's blocks are cheap to rebuild.
-    if n_hot == 0:
-        hot_sources.unpersist()
-        cold = edges.repartition(n_parts, *join_cols).persist()
-        cold.count()
-        edges.unpersist()
-        return PreparedEdges(cold, None, None, tuple(keys), hot_threshold, [cold])
-    cold = edges.join(F.broadcast(hot_sources), join_cols, "left_anti").repartition(n_parts, *join_cols).persist()
-    hot = edges.join(F.broadcast(hot_sources), join_cols, "left_semi").persist()
-    cold.count()
-    hot.count()
-    edges.unpersist()
-    return PreparedEdges(cold, hot, hot_sources, tuple(keys), hot_threshold, [cold, hot, hot_sources])
-
-
-def tag_hot(state: DataFrame, prepared: PreparedEdges) -> DataFrame:
-    """Add the boolean ``hot`` column: whether the page is a hot source of its graph.
-
-    Done once on the initial state; :func:`rank_update` carries the flag forward, so the
-    iterations split senders with a plain filter instead of a join.
-    """
-    if "hot" in state.columns:
-        return state
-    if prepared.hot_sources is None:
-        return state.withColumn("hot", F.lit(False))
-    flags = prepared.hot_sources.select(
-        *prepared.edge_keys, F.col("src").alias("id"), F.lit(True).alias("hot")
-    )
-    return state.join(F.broadcast(flags), [*prepared.edge_keys, "id"], "left").withColumn(
-        "hot", F.coalesce(F.col("hot"), F.lit(False))
+    edges = edges.select(*keys, "src", "dst", F.col("mult").cast("long").alias("mult"))
+    sources = edges.groupBy(*keys, "src").agg(
+        F.sum("mult").alias("out_degree"),
+        F.ceil(F.count(F.lit(1)) / F.lit(int(chunk_targets))).cast("int").alias("chunks"),
     )
-
-
-def contributions(
-    state: DataFrame, prepared: PreparedEdges, keys: Sequence[str], broadcast_state: bool = False
-) -> DataFrame:
-    """``(keys, id, inflow)``: one share per collapsed edge, weighted by multiplicity.
-
-    ``broadcast_state`` (set only after checking the state's size) ships all senders to
-    every edge partition in one broadcast join; otherwise hot senders are broadcast (a
-    bounded set) and cold ones meet their pre-partitioned edges in a shuffle join.
-    """
-    join_cols = [*prepared.edge_keys, "src"]
-    state = tag_hot(state, prepared)
-    senders = state.where(F.col("out_degree") > 0).select(
-        *keys,
-        F.col("id").alias("src"),
-        (F.col("rank") / F.col("out_degree")).alias("share"),
-        "hot",
+    # At most one row in ``chunk_targets`` edges; Spark picks the join by their real size.
+    large = sources.where(F.col("chunks") > 1).select(*keys, "src", F.col("chunks").alias("_n"))
+    chunk = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("_n")), F.lit(0)).cast("int")
+    targets = edges.selectExpr(*keys, "dst AS id", "0L AS out_degree", "1 AS chunks")
+    pages = sources.withColumnRenamed("src", "id").unionByName(targets)
+    pages = pages.groupBy(*keys, "id").agg(*[F.max(c).alias(c) for c in ("out_degree", "chunks")])
+    page_columns: list[str] = []
+    if page_values is not None:
+        page_columns = [c for c in page_values.columns if c not in (*keys, "id")]
+        pages = pages.join(page_values, [*keys, "id"], "left")
+    carry = pages.selectExpr(
+        *keys, "id AS src", "0 AS chunk", "id AS dst", "0L AS mult", "out_degree", "chunks", *page_columns
     )
-    out = [*keys, F.col("dst").alias("id"), (F.col("share") * F.col("mult")).alias("inflow")]
-    if broadcast_state:
-        edges = prepared.cold if prepared.hot is None else prepared.cold.unionByName(prepared.hot)
-        return edges.join(F.broadcast(senders.drop("hot")), join_cols).select(*out)
-    if prepared.hot_sources is None:
-        return senders.drop("hot").join(prepared.cold, join_cols).select(*out)
-    cold = senders.where(~F.col("hot")).drop("hot").join(prepared.cold, join_cols).select(*out)
-    # At most (hot sources x runs per graph) rows: a broadcast with a proven bound.
-    hot_senders = senders.where(F.col("hot")).drop("hot")
-    hot = prepared.hot.join(F.broadcast(hot_senders), join_cols).select(*out)
-    return cold.unionByName(hot)
+    rows = edges.join(large, [*keys, "src"], "left").select(*keys, "src", chunk.alias("chunk"), "dst", "mult")
+    rows = rows.unionByName(carry, allowMissingColumns=True)
+    path, seen = scratch_dir(spark, "links"), Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    # The kept rows use persist(), not checkpoint(): a cached relation keeps its hash
+    # partitioning, so an update moves only the state. Lost blocks are read from the files again.
+    links = spark.read.schema(rows.schema).parquet(path)
+    links = links.repartition(edge_partitions(spark, seen.get["rows"]), *keys, "src", "chunk").persist()
+    return ChunkedGraph(links, path, tuple(keys), tuple(page_columns))
 
 
 def rank_update(
     state: DataFrame,
-    prepared: PreparedEdges,
+    graph: ChunkedGraph,
     damping: float | str,
     keys: Sequence[str] = (),
-    broadcast_state: bool = False,
+    vectors: dict[str, str | None] | None = None,
 ) -> DataFrame:
-    """One synchronous update: ``(keys, id, rank, out_degree, hot, diff)``.
+    """One synchronous update: ``(keys, id, rank, out_degree, chunks, change, last_change)``.
 
-    The new state holds every page that receives a share or has out-links; ``diff`` is
-    ``|new - previous|`` with an absent previous rank counting 0.
+    The new state holds every page that receives a share or has out-links. ``change`` is the
+    new rank less the previous one (0 if absent), ``last_change`` that of the update before.
+    ``vectors`` maps the value columns to update to the page column that scales their base
+    term (None: 1); the changes belong to the first.
+
+    Expressions are given as SQL text: a long loop builds thousands of them, and a text is
+    one call to the JVM.
     """
-    keys = list(keys)
-    state = tag_hot(state, prepared)
-    contrib = contributions(state, prepared, keys, broadcast_state).select(
-        *keys,
-        "id",
-        "inflow",
-        F.lit(0.0).alias("prev"),
-        F.lit(0).cast("long").alias("out_degree"),
-        F.lit(False).alias("hot"),
-        F.lit(True).alias("hit"),
-    )
-    old = state.select(
+    vectors = vectors or {"rank": None}
+    first = next(iter(vectors))
+    carried = ["out_degree", "chunks", *graph.page_columns]
+    senders = state.selectExpr(
         *keys,
-        "id",
-        F.lit(0.0).alias("inflow"),
-        F.col("rank").alias("prev"),
-        F.col("out_degree").cast("long").alias("out_degree"),
-        "hot",
-        F.lit(False).alias("hit"),
+        "id AS src",
+        "explode(sequence(0, chunks - 1)) AS chunk",
+        f"{first} AS _old",
+        "change AS _change" if "change" in state.columns else "0D AS _change",
+        *[f"{v} / nullif(out_degree, 0) AS {v}" for v in vectors],
     )
-    grouped = contrib.unionByName(old).groupBy(*keys, "id").agg(
-        F.sum("inflow").alias("inflow"),
-        F.sum("prev").alias("prev"),
-        F.max("out_degree").alias("out_degree"),
-        F.max("hot").alias("hot"),
-        F.max("hit").alias("hit"),
+    grouped = (
+        senders.join(graph.links, [*graph.edge_keys, "src", "chunk"])
+        .groupBy(*keys, "dst")
+        .agg(
+            *[F.expr(f"sum({v} * mult) AS {v}") for v in vectors],
+            F.expr("max(IF(mult = 0, _old, NULL)) AS _old"),
+            F.expr("max(IF(mult = 0, _change, NULL)) AS _change"),
+            *[F.expr(f"max({c}) AS {c}") for c in carried],
+        )
     )
-    rank = damped(F.col("inflow"), damping)
-    return grouped.where(F.col("hit") | (F.col("out_degree") > 0)).select(
+    new = {v: damped_sql(v, damping, base) for v, base in vectors.items()}
+    return grouped.selectExpr(
         *keys,
-        "id",
-        rank.alias("rank"),
-        "out_degree",
-        "hot",
-        F.abs(rank - F.col("prev")).alias("diff"),
+        "dst AS id",
+        *[f"{value} AS {v}" for v, value in new.items()],
+        "coalesce(out_degree, 0L) AS out_degree",
+        "coalesce(chunks, 1) AS chunks",
+        *graph.page_columns,
+        f"{new[first]} - coalesce(_old, 0D) AS change",
+        "coalesce(_change, 0D) AS last_change",
+    )
+
+
+def with_chunks(state: DataFrame, graph: ChunkedGraph, keys: Sequence[str] = ()) -> DataFrame:
+    """A given state ``(keys, id, rank)`` with the degrees and chunks of its pages.
+
+    Pages in no link keep their row (and leave the state at the next update).
+    """
+    return state.select(*keys, "id", "rank").join(graph.pages(), [*graph.edge_keys, "id"], "left").selectExpr(
+        *keys, "id", "rank", "coalesce(out_degree, 0L) AS out_degree", "coalesce(chunks, 1) AS chunks"
     )
 
 
@@ -273,20 +223,14 @@ def rank_update(
 class RankLoopResult:
     """Outcome of :func:`run_rank_loop`.
 
-    ``ranks``: ``(keys, id, rank, out_degree, iteration)`` at each run's stopping iteration.
-    ``trace``: ``(keys, iteration, delta)`` for every iteration each run executed.
-    ``reached``: whether a single run with a threshold ended below it, not at its cap.
+    ``ranks``: ``(run columns, id, rank, out_degree, iteration)`` at each run's stopping iteration.
+    ``trace``: ``(run columns, iteration, delta)`` for every iteration each run executed.
     """
 
     ranks: DataFrame
     trace: DataFrame
     workdir: str
     steps: int
-    reached: bool = True
-
-    def state_at(self, spark: SparkSession, step: int) -> DataFrame:
-        """The state written after ``step`` loop steps (kept with ``keep_states=True``)."""
-        return spark.read.parquet(_state_path(self.workdir, step))
 
 
 StateHook = Callable[[int, DataFrame], None]
@@ -294,8 +238,8 @@ StateHook = Callable[[int, DataFrame], None]
 
 def run_rank_loop(
     spark: SparkSession,
-    edges: DataFrame,
-    state: DataFrame,
+    edges: DataFrame | ChunkedGraph,
+    state: DataFrame | None = None,
     *,
     damping: float | str = 0.85,
     max_iter: int = 5,
@@ -304,216 +248,151 @@ def run_rank_loop(
     edge_keys: Sequence[str] = (),
     runs: DataFrame | None = None,
     workdir: str | None = None,
-    hot_threshold: int | None = None,
+    chunk_targets: int = CHUNK_TARGETS,
     on_state: StateHook | None = None,
-    steps_per_pass: int = 1,
-    keep_states: bool = False,
-    change: Callable[[str], Column] = F.sum,
+    steps_per_write: int = 1,
 ) -> RankLoopResult:
-    """Iterate the damped update from ``state`` over collapsed ``edges``.
+    """Iterate the damped update over collapsed ``edges``, from ``state`` or from iteration 0.
 
     Single run: ``keys`` empty, scalar ``damping``/``max_iter``/``min_diff``.
-    Many runs: ``keys`` are the run columns of ``state`` (``edge_keys`` the subset shared
-    with ``edges``); ``damping`` may name a key column; ``runs`` may give per-run
-    ``(keys, start, max_iter, min_diff)`` (``start`` = iteration number of ``state``).
-    ``on_state(step, df)`` is called with each computed state, e.g. to save it as text.
-    ``keep_states`` keeps every step's state for :meth:`RankLoopResult.state_at`.
-    ``steps_per_pass > 1`` (single run only) chains that many updates per written state
-    and tests ``min_diff`` on the last of them: for stop rules that hold at any step
-    past a bound, such as reaching the fixed point, not for the first-step stop rule.
-    ``change`` sums up the pages' changes for the threshold of a single run.
+
+    Many runs: ``keys`` are the columns that tell rank trajectories apart (``edge_keys`` the
+    subset shared with ``edges``); ``damping`` may name one of them. ``runs`` may give one row
+    per run with ``keys``, columns of its own, ``max_iter``, ``min_diff`` and, optionally,
+    ``start`` (the iteration number of ``state``). Runs with equal ``keys`` share one
+    trajectory, which ends when the last of them stops.
+
+    ``on_state(step, df)`` is called with each written state, e.g. to save it as text.
+    ``steps_per_write > 1`` chains that many updates per written state. Thresholds and caps are
+    then tested on the last of them only, so it is meant for fixed counts.
     """
-    keys = list(keys)
-    edge_keys = list(edge_keys)
+    keys, edge_keys = list(keys), list(edge_keys)
     if not set(edge_keys) <= set(keys):
         raise ValueError("edge_keys must be a subset of keys")
-    if not isinstance(damping, str):
-        validate_parameters(damping, max_iter if runs is None else 0, min_diff if runs is None else 0.0)
+    if runs is None:
+        validate_parameters(0.5 if isinstance(damping, str) else damping, max_iter, min_diff)
     workdir = workdir or scratch_dir(spark, "rank-loop")
-    copies = 1
-    if keys and not edge_keys:
-        copies = state.select(*keys).distinct().count() if runs is None else runs.count()
-    prepared = prepare_edges(spark, edges, edge_keys, hot_threshold, copies)
+    own = not isinstance(edges, ChunkedGraph)
+    graph = chunk_graph(spark, edges, edge_keys, chunk_targets) if own else edges
     try:
+        if state is None:
+            first = graph.first_state()
+            if set(keys) != set(edge_keys):
+                if runs is None:
+                    raise ValueError("runs or a state must say which trajectories to start")
+                named = runs.select(*keys).distinct()
+                first = first.join(named, edge_keys) if edge_keys else first.crossJoin(F.broadcast(named))
+        else:
+            first = with_chunks(state, graph, keys)
+        first = first.select(*keys, "id", "rank", "out_degree", "chunks")
         if keys:
-            return _grouped_loop(
-                spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state, keep_states
-            )
-        return _single_loop(spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass, change)
+            if runs is None:
+                runs = first.select(*keys).distinct().select(
+                    "*", F.lit(int(max_iter)).alias("max_iter"), F.lit(float(min_diff)).alias("min_diff")
+                )
+            return _grouped_loop(spark, graph, first, damping, keys, runs, workdir, on_state, steps_per_write)
+        return _single_loop(spark, graph, first, damping, max_iter, min_diff, workdir, on_state, steps_per_write)
     finally:
-        prepared.release()
+        if own:
+            graph.release()
 
 
-
-
-def _fits_broadcast(spark: SparkSession, workdir: str, step: int) -> bool:
-    """Whether the state written at ``step`` is small enough to broadcast, by file size."""
-    limit = broadcast_limit(spark)
-    return limit > 0 and path_bytes(spark, _state_path(workdir, step)) * DECODED_SIZE_FACTOR <= limit
-
-
-def _state_path(workdir: str, step: int) -> str:
+def state_path(workdir: str, step: int) -> str:
     return f"{workdir}/state/step={step:05d}"
 
 
-def _write_state(spark: SparkSession, df: DataFrame, workdir: str, step: int) -> DataFrame:
-    path = _state_path(workdir, step)
+def write_state(spark: SparkSession, df: DataFrame, workdir: str, step: int) -> DataFrame:
+    path = state_path(workdir, step)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-_TRACE_SCHEMA = StructType(
+TRACE_SCHEMA = StructType(
     [StructField("iteration", IntegerType(), False), StructField("delta", DoubleType(), False)]
 )
+TOTAL_CHANGE = "sum(abs(change))"
 
 
 def _single_loop(
-    spark, prepared, state, damping, max_iter, min_diff, workdir, on_state, steps_per_pass=1, change=F.sum
+    spark, graph, state, damping, max_iter, min_diff, workdir, on_state, steps_per_write
 ) -> RankLoopResult:
-    cur = _write_state(spark, tag_hot(state.select("id", "rank", "out_degree"), prepared), workdir, 0)
+    if on_state or max_iter == 0:
+        state = write_state(spark, state, workdir, 0)
     if on_state:
-        on_state(0, cur)
-    # delta >= 0, so a threshold <= 0 can never stop the loop early: then the deltas are
-    # not needed while iterating, every state is kept and the trace is read from them
-    # afterwards in one pass, only if asked for.
-    fixed_count = min_diff <= 0
+        on_state(0, state)
     trace: list[tuple[int, float]] = []
     step = 0
     while step < max_iter:
         last = step
-        small = _fits_broadcast(spark, workdir, last)
-        updated = cur
-        for _ in range(min(steps_per_pass, max_iter - step)):
-            updated = rank_update(updated, prepared, damping, (), small)
+        for _ in range(min(steps_per_write, max_iter - step)):
+            state = rank_update(state, graph, damping)
             step += 1
-        cur_next = _write_state(spark, updated, workdir, step)
+        seen = Observation()
+        state = write_state(spark, state.observe(seen, F.expr(TOTAL_CHANGE).alias("delta")), workdir, step)
+        trace.append((step, float(seen.get["delta"] or 0.0)))
         if on_state:
-            on_state(step, cur_next)
-        cur = cur_next
-        if fixed_count:
-            continue
-        delta = cur_next.agg(change("diff")).first()[0] or 0.0
-        trace.append((step, float(delta)))
+            on_state(step, state)
         # Nothing refers to the previous state any more: the new one was read from disk.
-        remove_own_tree(spark, _state_path(workdir, last))
-        if delta < min_diff:
+        remove_own_tree(spark, state_path(workdir, last))
+        if trace[-1][1] < min_diff:
             break
-    ranks = cur.select("id", "rank", "out_degree", F.lit(step).alias("iteration"))
-    if fixed_count and step > 0:
-        per_step = [
-            spark.read.parquet(_state_path(workdir, k)).agg(
-                F.lit(k).alias("iteration"), F.coalesce(F.sum("diff"), F.lit(0.0)).alias("delta")
-            )
-            for k in range(1, step + 1)
-        ]
-        trace_df = per_step[0]
-        for df in per_step[1:]:
-            trace_df = trace_df.unionByName(df)
-    else:
-        trace_df = spark.createDataFrame(trace, _TRACE_SCHEMA)
-    return RankLoopResult(ranks, trace_df, workdir, step, fixed_count or not trace or trace[-1][1] < min_diff)
+    ranks = state.select("id", "rank", "out_degree", F.lit(step).alias("iteration"))
+    return RankLoopResult(ranks, spark.createDataFrame(trace, TRACE_SCHEMA), workdir, step)
 
 
 def _grouped_loop(
-    spark, prepared, state, damping, max_iter, min_diff, keys, runs, workdir, on_state, keep_states=False
+    spark, graph, state, damping, keys, runs, workdir, on_state, steps_per_write
 ) -> RankLoopResult:
-    if runs is None:
-        validate_parameters(0.5, max_iter, min_diff)
-        groups = state.select(*keys).distinct().select(
-            *keys,
-            F.lit(0).alias("start"),
-            F.lit(int(max_iter)).alias("max_iter"),
-            F.lit(float(min_diff)).alias("min_diff"),
-        )
-    else:
-        groups = runs.select(
-            *keys,
-            F.coalesce(F.col("start"), F.lit(0)).cast("int").alias("start") if "start" in runs.columns else F.lit(0).alias("start"),
-            F.col("max_iter").cast("int").alias("max_iter"),
-            F.col("min_diff").cast("double").alias("min_diff"),
-        )
-    groups_path = f"{workdir}/groups"
-    groups.write.parquet(groups_path)
-    groups = spark.read.parquet(groups_path)
-    state_cols = [*keys, "id", "rank", "out_degree"]
-    cur = _write_state(spark, tag_hot(state.select(*state_cols), prepared), workdir, 0)
+    """Trajectories share every update; ``<workdir>/status`` keeps one row per run and step."""
+    start = F.coalesce("start", F.lit(0)) if "start" in runs.columns else F.lit(0)
+    names = [c for c in runs.columns if c not in ("start", "max_iter", "min_diff")]
+
+    def record(status: DataFrame, step: int) -> tuple[DataFrame, int, int]:
+        """Write the runs' status after ``step``; gives it back with the counts of going and stopped runs."""
+        seen = Observation()
+        stopped = F.count(F.when(F.col("stopped"), 1))
+        path = f"{workdir}/status/step={step:05d}"
+        status.observe(seen, F.count(F.lit(1)).alias("all"), stopped.alias("stopped")).write.parquet(path)
+        counts = seen.get
+        return spark.read.schema(status.schema).parquet(path), counts["all"] - counts["stopped"], counts["stopped"]
+
+    status, going, stopped = record(
+        runs.select(
+            *names, start.cast("int").alias("start"), F.col("max_iter").cast("int"), F.col("min_diff").cast("double")
+        ).select("*", F.col("start").alias("iteration"), F.lit(0.0).alias("delta"), (F.col("start") >= F.col("max_iter")).alias("stopped")),
+        0,
+    )
+    state = write_state(spark, state, workdir, 0)
     if on_state:
-        on_state(0, cur)
-    status_root = f"{workdir}/status"
-    # Runs whose cap is already reached finish at their start state.
-    running = groups.where(F.col("start") < F.col("max_iter"))
-    n_groups = groups.count()
-    # A few runs' status rows (one per run and step) are collected in one job; many runs
-    # (one per file, say) keep their status as Parquet instead.
-    collect_status = n_groups <= MAX_COLLECTED_RUNS
-    if collect_status:
-        running = spark.createDataFrame(running.collect(), groups.schema)
-    n_running = running.count()
-    finished_steps = [0] if n_running < n_groups else []
-    cur = cur.join(running.select(*keys), keys, "left_semi") if finished_steps else cur
-    key_fields = [f for f in state.schema.fields if f.name in keys]
-    trace_schema = StructType(key_fields + list(_TRACE_SCHEMA.fields))
-    done_schema = StructType(key_fields + [StructField("iteration", IntegerType(), False)])
-    collected_trace: list[tuple] = []
-    collected_done: dict[int, list[tuple]] = {}
+        on_state(0, state)
     step = 0
-    while n_running > 0:
-        step += 1
-        small = _fits_broadcast(spark, workdir, step - 1)
-        nxt = _write_state(spark, rank_update(cur, prepared, damping, keys, small), workdir, step)
+    while going:
+        running = status.where(~F.col("stopped"))
+        if stopped:
+            state = state.join(running.select(*keys).distinct(), keys, "left_semi")
+        last, kept = step, stopped > 0
+        for _ in range(steps_per_write):
+            state = rank_update(state, graph, damping, keys)
+            step += 1
+        state = write_state(spark, state, workdir, step)
         if on_state:
-            on_state(step, nxt)
-        deltas = nxt.groupBy(*keys).agg(F.sum("diff").alias("delta"))
-        iteration = F.col("start") + F.lit(step)
+            on_state(step, state)
+        deltas = state.groupBy(*keys).agg(F.expr(TOTAL_CHANGE).alias("_delta"))
         status = running.join(deltas, keys, "left").select(
-            *keys,
-            "start",
-            "max_iter",
-            "min_diff",
-            iteration.cast("int").alias("iteration"),
-            F.coalesce(F.col("delta"), F.lit(0.0)).alias("delta"),
-        ).withColumn(
-            "stopped", (F.col("delta") < F.col("min_diff")) | (F.col("iteration") >= F.col("max_iter"))
+            *names, "start", "max_iter", "min_diff",
+            (F.col("start") + step).alias("iteration"), F.coalesce("_delta", F.lit(0.0)).alias("delta"),
         )
-        n_before = n_running
-        if collect_status:
-            rows = status.collect()
-            collected_trace.extend(tuple(r[k] for k in keys) + (r.iteration, r.delta) for r in rows)
-            collected_done[step] = [tuple(r[k] for k in keys) + (r.iteration,) for r in rows if r.stopped]
-            still = [tuple(r[c] for c in groups.columns) for r in rows if not r.stopped]
-            running = spark.createDataFrame(still, groups.schema)
-            n_running = len(still)
-        else:
-            status_path = f"{status_root}/step={step:05d}"
-            status.write.parquet(status_path)
-            status = spark.read.parquet(status_path)
-            running = status.where(~F.col("stopped")).select(*keys, "start", "max_iter", "min_diff")
-            n_running = running.count()
-        # The previous state is only kept when some run finished on it.
-        if step - 1 not in finished_steps and not keep_states:
-            remove_own_tree(spark, _state_path(workdir, step - 1))
-        if n_running < n_before:
-            finished_steps.append(step)
-            cur = nxt.join(running.select(*keys), keys, "left_semi")
-        else:
-            cur = nxt
-    pieces = []
-    for s in finished_steps:
-        if s == 0:
-            done = groups.where(F.col("start") >= F.col("max_iter")).select(*keys, F.col("start").alias("iteration"))
-        elif collect_status:
-            done = spark.createDataFrame(collected_done[s], done_schema)
-        else:
-            done = spark.read.parquet(f"{status_root}/step={s:05d}").where("stopped").select(*keys, "iteration")
-        piece = spark.read.parquet(_state_path(workdir, s)).join(done, keys)
-        pieces.append(piece.select(*state_cols, "iteration"))
-    ranks = pieces[0]
-    for p in pieces[1:]:
-        ranks = ranks.unionByName(p)
-    if collect_status:
-        trace = spark.createDataFrame(collected_trace, trace_schema)
-    elif step:
-        trace = spark.read.parquet(status_root).select(*keys, "iteration", "delta")
-    else:
-        trace = spark.createDataFrame([], trace_schema)
-    return RankLoopResult(ranks, trace, workdir, step)
+        done = (F.col("delta") < F.col("min_diff")) | (F.col("iteration") >= F.col("max_iter"))
+        status, going, stopped = record(status.withColumn("stopped", done), step)
+        # A state is only kept when some run ended on it.
+        if not kept:
+            remove_own_tree(spark, state_path(workdir, last))
+    history = spark.read.parquet(f"{workdir}/status")
+    ends = history.where("stopped").select(*names, "iteration", "step")
+    ranks = spark.read.parquet(f"{workdir}/state").select(*keys, "id", "rank", "out_degree", "step")
+    return RankLoopResult(
+        ranks.join(ends, [*keys, "step"]).select(*names, "id", "rank", "out_degree", "iteration"),
+        history.where(F.col("step") > 0).select(*names, "iteration", "delta"),
+        workdir,
+        step,
+    )

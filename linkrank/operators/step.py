@@ -35,7 +35,7 @@ def sum_contributions(contributions: DataFrame) -> DataFrame:
 
 def apply_damping(inflow: DataFrame, damping: float = 0.85) -> DataFrame:
     """``(id, rank)`` with ``rank = (1 - d) + d * inflow``."""
-    return inflow.select("id", damped(F.col("inflow"), damping).alias("rank"))
+    return inflow.select("id", damped("inflow", damping).alias("rank"))
 
 
 def rank_step(state: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -50,7 +50,7 @@ def rank_step(state: DataFrame, damping: float = 0.85) -> DataFrame:
     joined = lists.join(inflow, "id", "full")
     return joined.select(
         "id",
-        damped(F.col("inflow"), damping).alias("rank"),
+        damped("inflow", damping).alias("rank"),
         F.coalesce(F.col("outlinks"), F.array().cast("array<bigint>")).alias("outlinks"),
     )
 

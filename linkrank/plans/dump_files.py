@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import collapse_edges, initial_state
+from linkrank.operators.graph import collapse_edges
 from linkrank.operators.iterate import run_rank_loop
 from linkrank.plans.pipeline import rank_pages
 from linkrank.session import scratch_dir
@@ -112,7 +112,6 @@ def rank_each_dump_file(spark: SparkSession, root: str) -> DataFrame:
     res = run_rank_loop(
         spark,
         edges,
-        initial_state(edges, keys=["file"]),
         damping=DAMPING,
         max_iter=ITERATIONS,
         min_diff=THRESHOLD,

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import profile, tables
-from linkrank.operators.graph import build_adjacency, link_rows
-from linkrank.operators.link_rank import fixed_point_ranks, rank_links
+from linkrank.operators.graph import build_adjacency, collapse_edges, link_rows
+from linkrank.operators.link_rank import converged_ranks, ranks_after
 from linkrank.operators.ranking import current_urls
 from linkrank.plans.pipeline import rank_pages
 from linkrank.plans.tables import read_table
@@ -90,7 +90,7 @@ def initial_rank_state(spark: SparkSession, tables_dir: str, output: str | None
 def rank_state_text_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """State 1 written as ``ranks1`` text and read back: ``(id, rank, outlinks)``."""
     links = link_rows(_links(spark, tables_dir))
-    ranks = rank_links(spark, links, DAMPING, 1, 0.0).ranks.select("id", "rank")
+    ranks = ranks_after(spark, links, 1, DAMPING).select("id", "rank")
     adjacency = build_adjacency(links).select("id", "outlinks")
     state = ranks.join(adjacency, "id", "left").select(
         "id", "rank", F.coalesce(F.col("outlinks"), F.array().cast("array<bigint>")).alias("outlinks")
@@ -119,7 +119,7 @@ def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranking_text_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The written ranking file of the five-iteration ranks, read back as ``(place, line)``."""
-    ranks = rank_links(spark, link_rows(_links(spark, tables_dir)), DAMPING, 5, 0.0).ranks.select("id", "rank")
+    ranks = ranks_after(spark, link_rows(_links(spark, tables_dir)), 5, DAMPING).select("id", "rank")
     ranking = ranks.join(_urls(spark, tables_dir), "id", "left")
     path = write_ranking(ranking, f"{output or scratch_dir(spark, 'ranking-text')}/ranking")
     return read_ranking_lines(spark, path)
@@ -150,16 +150,18 @@ def warm_start_rerank(spark: SparkSession, tables_dir: str, output: str | None =
     at 1.0) and is saved under ``<output>/day=<date>``; the last day is the whole crawl.
     """
     out = output or scratch_dir(spark, "warm-start")
-    web_links = _links(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("seen_at") / 86400).cast("int"))
-    days = sorted(r[0] for r in web_links.select(day.alias("d")).distinct().collect())
+    # The link table is read once; each day adds up the counts of the days so far.
+    counts = scratch_dir(spark, "links-by-day")
+    collapse_edges(_links(spark, tables_dir).where(F.col("dst").isNotNull()).withColumn("day", day), ["day"]).write.parquet(counts)
+    by_day = spark.read.parquet(counts)
     previous = None
-    for d in days:
-        seen = web_links.where(day <= F.lit(d))
-        ranks = fixed_point_ranks(spark, link_rows(seen), DAMPING, 1e-6, start=previous).ranks.select("id", "rank")
+    for d in [r.day for r in by_day.select("day").distinct().orderBy("day").collect()]:
+        edges = by_day.where(F.col("day") <= F.lit(d)).groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
+        ranks = converged_ranks(spark, edges, DAMPING, 1e-6, start=previous).ranks.select("id", "rank")
         path = f"{out}/day={d.isoformat()}"
         ranks.write.parquet(path)
-        previous = spark.read.parquet(path)
+        previous = spark.read.schema(ranks.schema).parquet(path)
     if previous is None:
         return spark.createDataFrame([], "id bigint, rank double")
     return previous

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import hosts, ranking
-from linkrank.operators.graph import collapse_edges, initial_state, link_rows
+from linkrank.operators.graph import collapse_edges, link_rows
 from linkrank.operators.iterate import run_rank_loop
 from linkrank.operators.ordering import with_place
-from linkrank.operators.link_rank import fixed_point_ranks, rank_links
+from linkrank.operators.link_rank import fixed_point_ranks, rank_links, ranks_after
 from linkrank.plans.tables import read_table
 from linkrank.session import scratch_dir
 
@@ -38,8 +38,7 @@ def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def five_iteration_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, rank)`` after exactly five updates at d = 0.85."""
-    res = rank_links(spark, _links(spark, tables_dir), DAMPING, ITERATIONS, 0.0)
-    return res.ranks.select("id", "rank")
+    return ranks_after(spark, _links(spark, tables_dir), ITERATIONS, DAMPING).select("id", "rank")
 
 
 def rank_five_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,11 +96,16 @@ def damping_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     The three runs share one loop: the state is keyed by ``(damping, id)`` and every
     edge scan serves all three.
     """
-    edges = collapse_edges(_links(spark, tables_dir))
-    dampings = F.explode(F.array(*[F.lit(d) for d in (0.5, 0.85, 0.95)])).alias("damping")
-    state = initial_state(edges).select(dampings, "id", "rank", "out_degree")
+    runs = spark.createDataFrame(
+        [(d, ITERATIONS, 0.0) for d in (0.5, 0.85, 0.95)], "damping double, max_iter int, min_diff double"
+    )
     res = run_rank_loop(
-        spark, edges, state, damping="damping", max_iter=ITERATIONS, min_diff=0.0, keys=["damping"]
+        spark,
+        collapse_edges(_links(spark, tables_dir)),
+        damping="damping",
+        keys=["damping"],
+        runs=runs,
+        steps_per_write=ITERATIONS,
     )
     ranks = res.ranks.select("damping", "id", "rank")
     return with_place(ranks, ranking.rank_order(), keys=["damping"])
@@ -210,7 +214,9 @@ def host_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     host_edges = host_links(spark, tables_dir).select(
         F.col("src_host").alias("src"), F.col("dst_host").alias("dst"), F.col("links").alias("mult")
     )
-    res = run_rank_loop(spark, host_edges, initial_state(host_edges), damping=DAMPING, max_iter=ITERATIONS, min_diff=0.0)
+    res = run_rank_loop(
+        spark, host_edges, damping=DAMPING, max_iter=ITERATIONS, min_diff=0.0, steps_per_write=ITERATIONS
+    )
     return res.ranks.select(F.col("id").alias("host"), "rank")
 
 
@@ -222,10 +228,8 @@ def rank_growth_mid_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_links = read_table(spark, tables_dir, "web_links")
     cutoff = F.timestamp_seconds(F.lit(int(MID_MONTH.timestamp())))
     early = link_rows(web_links.where(F.col("seen_at") < cutoff))
-    before = rank_links(spark, early, DAMPING, ITERATIONS, 0.0).ranks.select("id", F.col("rank").alias("rank_before"))
-    after = rank_links(spark, link_rows(web_links), DAMPING, ITERATIONS, 0.0).ranks.select(
-        "id", F.col("rank").alias("rank_after")
-    )
+    before = ranks_after(spark, early, ITERATIONS, DAMPING).select("id", F.col("rank").alias("rank_before"))
+    after = ranks_after(spark, link_rows(web_links), ITERATIONS, DAMPING).select("id", F.col("rank").alias("rank_after"))
     return after.join(before, "id", "left").select(
         "id", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("change")
     )

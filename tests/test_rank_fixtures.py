@@ -111,15 +111,15 @@ def test_orphan_state_row_is_dropped_by_a_step(spark):
 
 
 @pytest.mark.parametrize("broadcasts", ["on", "off"])
-def test_hot_split_gives_the_same_ranks(spark, broadcasts):
+def test_chunks_of_sources_give_the_same_ranks(spark, broadcasts):
     pairs = [(1, i) for i in range(2, 60)] + [(i, (i * 7) % 59 + 1) for i in range(2, 60)] + [(3, 1), (3, 1)]
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if broadcasts == "off":
         # With broadcasts off the state always takes the shuffle join path.
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plain = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=10**9).ranks)
-        split = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 4, 0.0, hot_threshold=3).ranks)
+        plain = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 4, 0.0, chunk_targets=10**9).ranks)
+        split = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 4, 0.0, chunk_targets=3).ranks)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     want = as_dict(rank_links(spark, links_df(spark, pairs), 0.85, 4, 0.0).ranks)
@@ -145,9 +145,27 @@ def test_grouped_runs_match_single_runs(spark):
     assert trace == 12
 
 
-def test_grouped_runs_with_status_on_disk(spark, monkeypatch):
-    from linkrank.operators import iterate
-
-    # Force the path taken when there are too many runs to collect their status.
-    monkeypatch.setattr(iterate, "MAX_COLLECTED_RUNS", 0)
-    test_grouped_runs_match_single_runs(spark)
+def test_runs_with_equal_damping_share_a_trajectory(spark):
+    runs = spark.createDataFrame(
+        [("a", 0.85, 5, 0.0), ("b", 0.85, 2, 0.0), ("c", 0.85, 100, 0.01), ("d", 0.5, 0, 0.0)],
+        "run_id string, damping double, max_iter int, min_diff double",
+    )
+    edges = collapse_edges(links_df(spark, SAMPLE))
+    res = run_rank_loop(spark, edges, damping="damping", keys=["damping"], runs=runs)
+    got = {}
+    for r in res.ranks.collect():
+        got.setdefault((r.run_id, r.iteration), {})[r.id] = r.rank
+    assert set(got) == {("a", 5), ("b", 2), ("c", 12), ("d", 0)}
+    assert got[("d", 0)] == {1: 1.0, 2: 1.0, 3: 1.0, 5: 1.0}
+    for (run_id, k), ranks in got.items():
+        if k:
+            want = as_dict(rank_links(spark, links_df(spark, SAMPLE), 0.85, k, 0.0).ranks)
+            assert ranks.keys() == want.keys() and all(close(ranks[p], want[p], 1e-12) for p in want)
+    counts = {r.run_id: r["count"] for r in res.trace.groupBy("run_id").count().collect()}
+    assert counts == {"a": 5, "b": 2, "c": 12}
+
+
+def test_chained_updates_equal_single_ones(spark):
+    one = as_dict(rank_links(spark, links_df(spark, SAMPLE), 0.85, 7, 0.0).ranks)
+    chained = as_dict(rank_links(spark, links_df(spark, SAMPLE), 0.85, 7, 0.0, steps_per_write=3).ranks)
+    assert one.keys() == chained.keys() and all(close(one[p], chained[p], 1e-12) for p in one)
