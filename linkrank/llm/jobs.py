@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
+from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, ranked_search, shards, spelling, token_files, toxicity
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.repeats import remove_repeats
 from linkrank.plans.tables import read_table
@@ -121,3 +121,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of every document repeats elsewhere, and a fingerprint of what is left."""
     left = remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents with typing slips put in, each with its usual spelling."""
+    words = spelling.words_with_slips(read_table(spark, tables_dir, "documents"))
+    return spelling.group_variants(spelling.vocabulary(words))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. A third of the ids is held out from training, to measure the model."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.train(*toxicity.training_rows(documents, labels))
+    scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
