@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.session import scratch_dir
@@ -17,10 +17,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
 
-    def saved(df: DataFrame) -> DataFrame:
-        path = scratch_dir(spark, "links")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    def saved(df: DataFrame) -> tuple[DataFrame, tuple]:
+        """The links, written, with their number and a checksum: both stay when nothing changes."""
+        path, seen = scratch_dir(spark, "links"), Observation()
+        checksum = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        df.observe(seen, F.count(F.lit(1)).alias("n"), checksum.alias("sum")).write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path), (seen.get["n"], seen.get["sum"])
 
     def star(edges: DataFrame, larger_only: bool) -> DataFrame:
         """``edges`` has u and v; each u hangs some of its neighbours on the smallest of all."""
@@ -30,15 +32,10 @@ def components(links: DataFrame) -> DataFrame:
             return hung.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         return hung.select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m")).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-    def mark(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-
-    edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = mark(edges)
+    edges, before = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while before[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = saved(star(star(both, True), False))
-        after = mark(edges)
+        edges, after = saved(star(star(both, True), False))
         if after == before:
             break
         before = after

@@ -114,22 +114,49 @@ def fold(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
 
 
-def _features(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _node(elements: np.ndarray) -> int:
+    """The name of all texts with this set."""
+    return int(mix(np.array([elements.sum(dtype=np.uint64) ^ np.uint64(len(elements))])).view(np.int64)[0])
+
+
+def _features(texts: DataFrame, shingle: int) -> DataFrame:
+    """Every document's set: its size, name and sketches."""
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands = Bands(percent)
         for batch in batches:
             rows = []
             for doc_id, s in zip(batch["id"], shingle_sets(batch["text"].tolist(), shingle)):
                 if len(s) == 0:
-                    rows.append((doc_id, 0, None, None, None, None))
+                    rows.append((doc_id, 0, None, None, None))
                     continue
-                node = mix(np.array([s.sum(dtype=np.uint64) ^ np.uint64(len(s))])).view(np.int64)[0]
                 wide = parity_sketch(s)
-                rows.append((doc_id, len(s), node, fold(wide, _SKETCH // 8).tobytes(), wide, signatures(s, bands).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "wide", "signatures"]).astype({"node": "Int64"})
+                rows.append((doc_id, len(s), _node(s), fold(wide, _SKETCH // 8).tobytes(), wide))
+            yield pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "wide"]).astype({"node": "Int64"})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(describe, f"id {kind}, n long, node long, sketch binary, wide binary")
+
+
+def _signatures(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(sig, node)`` for all signatures of every set, once a task however many texts have the set.
+
+    They are by far the largest data of the join, so they go into the shuffle without being stored.
+    """
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bands, seen = Bands(percent), set()
+        for batch in batches:
+            nodes, signed = [], []
+            for s in shingle_sets(batch["text"].tolist(), shingle):
+                node = _node(s) if len(s) else None
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    signed.append(signatures(s, bands).view(np.int64))
+            yield pd.DataFrame({"node": np.array(nodes, np.int64), "signatures": pd.Series(signed, dtype=object)})
 
-    kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInPandas(describe, f"id {kind}, n long, node long, sketch binary, wide binary, signatures array<long>")
+    signed = texts.select("text").mapInPandas(sign, "node long, signatures array<long>")
+    return signed.select(F.explode("signatures").alias("sig"), "node")
 
 
 def _candidates(cells: DataFrame, percent: int) -> DataFrame:
@@ -190,12 +217,12 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Every document with its ``n_shingles``, ``component_id`` and ``n_links``.
+    """Every document with its ``n_shingles`` and ``component_id``.
 
     Two documents link when the Jaccard similarity of their sets of ``shingle``-word shingles is at
     least ``percent`` per cent. ``component_id`` is the smallest id that links lead to, the document's
-    own included. ``n_links`` counts the other texts found to be similar in building the components.
-    Only A-Z are lower-cased. Texts without words link with nothing, nor do rows with a null id.
+    own included. Only A-Z are lower-cased. Texts without words link with nothing, nor do rows with a
+    null id. Ids must be unique. Long texts count in full; an empty table gives no rows.
     """
     spark = documents.sparkSession
 
@@ -205,11 +232,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return spark.read.parquet(path)
 
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    features = saved(_features(texts, shingle, percent), "shingles")
+    features = saved(_features(texts, shingle), "shingles")
 
     by_signature = Window.partitionBy("sig")
     shared = saved(
-        features.select(F.explode("signatures").alias("sig"), "node")
+        _signatures(texts, shingle, percent)
         .withColumn("pivot", F.min("node").over(by_signature))
         .withColumn("last", F.max("node").over(by_signature))
         .where("pivot != last")
@@ -236,36 +263,37 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both))
-            .select("a", "b")
+            .select("a_top", "b_top")
         )
 
-    def extended(links: DataFrame, pairs: DataFrame, *choices: list[str]) -> DataFrame:
-        """``links`` with those of ``pairs`` that join components.
+    def merged(tops: DataFrame, pairs: DataFrame, *choices: list[str]) -> DataFrame:
+        """Each node's component after joining the components that links among ``pairs`` connect.
 
         Each choice verifies the likeliest pair for every value of its columns; in the end all pairs
-        are verified whose nodes are still apart.
+        are verified whose nodes are still apart. Components found earlier count as one node, so a
+        large group shrinks to one before further links are looked at.
         """
         sets = sets_in(pairs)
+        left, right = (F.col("component").alias(f"{c}_top") for c in "ab")
         for columns in (*choices, ["a", "b"]):
-            tops = components(links)
-            left, right = (tops.select(F.col("node").alias(c), F.col("component").alias(f"{c}_top")) for c in ("a", "b"))
             apart = (
-                pairs.join(left, "a", "left")
-                .join(right, "b", "left")
-                .withColumns({f"{c}_top": F.coalesce(f"{c}_top", c) for c in ("a", "b")})
+                pairs.join(tops.select(F.col("node").alias("a"), left), "a")
+                .join(tops.select(F.col("node").alias("b"), right), "b")
                 .where("a_top != b_top")
             )
-            chosen = apart.groupBy(columns).agg(F.min_by(F.struct(F.col("a").alias("a"), F.col("b").alias("b")), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
-            links = saved(links.unionByName(linked(chosen, sets)), "links")
-        return links
+            best = F.min_by(F.struct(*(F.col(c).alias(c) for c in ("a", "b", "a_top", "b_top"))), F.struct("apart", "a", "b"))
+            chosen = apart.groupBy(columns).agg(best.alias("pair")).select("pair.*")
+            joined = components(linked(chosen, sets).select(F.col("a_top").alias("a"), F.col("b_top").alias("b")))
+            joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            tops = saved(tops.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+        return tops
 
     to_pivots = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     plausible = saved(_plausible(to_pivots, nodes, percent), "pairs")
-    first = extended(spark.createDataFrame([], "a long, b long"), plausible, ["b"], ["a_top", "b_top"])
-    known = nodes.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tops = merged(nodes.select("node", F.col("node").alias("component")), plausible, ["b"], ["a_top", "b_top"])
     open_rows = (
         shared.select("sig", "node")
-        .join(known.select("node", "component", "n", "sketch"), "node")
+        .join(tops.join(nodes.select("node", "n", "sketch"), "node"), "node")
         .withColumn("m", F.count(F.lit(1)).over(by_signature))
         .withColumn("least", F.min("component").over(by_signature))
         .withColumn("most", F.max("component").over(by_signature))
@@ -279,11 +307,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .repartition("sig", "low", "high")
         .sortWithinPartitions("sig", "low", "high")
     )
-    links = extended(first, saved(_plausible(_candidates(cells, percent).distinct(), nodes, percent), "pairs"), ["a_top", "b_top"]).distinct()
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    grouped = features.select("id", "n", "node").join(components(links), "node", "left").join(degree, "node", "left")
+    tops = merged(tops, saved(_plausible(_candidates(cells, percent).distinct(), nodes, percent), "pairs"), ["a_top", "b_top"])
+    grouped = features.select("id", "n", "node").join(tops, "node", "left")
     group = F.coalesce("component", "node")
     smallest = grouped.where("node is not null").groupBy(group.alias("g")).agg(F.min("id").alias("component_id"))
     return grouped.withColumn("g", group).join(smallest, "g", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )

@@ -31,6 +31,8 @@ from linkrank.session import scratch_dir
 LENGTH, _PART = 200, 32
 CROWD = 4096
 _BLOCK = 1 << 20
+#: Bytes indexed together. Sorting takes less than proportionally long for smaller blocks.
+_INDEXED = 1 << 17
 
 
 class RunLengthIndex:
@@ -120,6 +122,19 @@ def anchored_pieces(data: bytes) -> Iterator[tuple[int, int, int, bool]]:
             yield int(least[a]), at + a, at + b + LENGTH - 1, twice
 
 
+def _whole_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by anchor, cut only between anchors."""
+    left = None
+    for batch in batches:
+        rows = batch if left is None else pd.concat([left, batch], ignore_index=True)
+        if len(rows):
+            first = int(np.searchsorted(rows["anchor"], rows["anchor"].iloc[-1]))
+            left = rows.iloc[first:]
+            yield rows.iloc[:first]
+    if left is not None:
+        yield left
+
+
 def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated parts of pieces sorted by anchor; whole anchors are indexed together."""
 
@@ -138,13 +153,20 @@ def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame(out, columns=["anchor", "key", "from", "to"])
 
     held, size = [], 0
-    for batch in batches:
+    for batch in _whole_anchors(batches):
+        alone: list[tuple] = []
         for _, group in batch.groupby("anchor", sort=False):
-            if size > _BLOCK and held[-1]["anchor"].iloc[-1] != group["anchor"].iloc[0]:
+            if len(group) == 1 and not group["twice"].iloc[0]:
+                # All pieces with this anchor are equal and hold no repeat inside, so they go whole.
+                row = group.iloc[0]
+                alone.append((row["anchor"], row["key"], 0, len(row["piece"])))
+                continue
+            if size > _INDEXED:
                 yield index(pd.concat(held))
                 held, size = [], 0
             held.append(group)
             size += int(group["piece"].map(len).sum())
+        yield pd.DataFrame(alone, columns=["anchor", "key", "from", "to"])
     if held:
         yield index(pd.concat(held))
 
@@ -192,8 +214,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, data, parts in zip(batch["id"], batch["data"], batch["parts"]):
-                rows = [(i, p["anchor"], p["start"], bytes(data[p["start"] : p["end"]])) for p in parts]
-                yield pd.DataFrame(rows, columns=["id", "anchor", "start", "piece"])
+                rows = [(i, p["anchor"], p["start"], p["twice"], bytes(data[p["start"] : p["end"]])) for p in parts]
+                yield pd.DataFrame(rows, columns=["id", "anchor", "start", "twice", "piece"])
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,10 +233,10 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     found = texts.mapInPandas(anchors, f"id {kind}, anchor long, start int, end int, twice boolean")
     again = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1 or twice")
-    parts = again.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
-    pieces = texts.join(parts, "id").mapInPandas(cut, f"id {kind}, anchor long, start int, piece binary")
+    parts = again.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end", "twice")).alias("parts"))
+    pieces = texts.join(parts, "id").mapInPandas(cut, f"id {kind}, anchor long, start int, twice boolean, piece binary")
     pieces = saved(pieces.withColumn("key", F.xxhash64("piece")), "pieces")
-    distinct = pieces.groupBy("anchor", "key").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("n"))
+    distinct = pieces.groupBy("anchor", "key").agg(F.first("piece").alias("piece"), F.first("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
     crowds = saved(pieces.select("anchor", "key").distinct().groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowds")
     ordered = distinct.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     indexed = ordered.mapInPandas(_covered, "anchor long, key long, from int, to int")

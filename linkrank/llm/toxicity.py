@@ -264,12 +264,17 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
 def training_rows(documents: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     """A bounded sample of labelled texts, the same on every run: up to :data:`SAMPLE` of each label.
 
-    Rows are taken in the order of a hash of their id. A document labelled both ways counts as toxic;
-    rows without a label, an id or a text are left out.
+    Rows are taken in the order of a hash of their id. A document labelled both ways counts as toxic, and
+    of repeated ids the smallest text is taken. Rows without a label, an id or a text are left out.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(known, "doc_id")
-    rows = [texts.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE).collect() for k in (0, 1)]
+    # Ids are picked first, so that only the texts of the sample move.
+    fit = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id").distinct().join(known, "doc_id")
+    ids = [r for k in (0, 1) for r in fit.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()]
+    sample = documents.sparkSession.createDataFrame(ids, fit.schema)
+    texts = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    found = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    rows = [[r for r in found if r["toxic"] == k] for k in (0, 1)]
     # Alternate, so that the parts of the sample hold both labels.
     mixed = sorted((i / max(len(part), 1), r["toxic"], r["text"]) for part in rows for i, r in enumerate(part))
     return [t for _, _, t in mixed], np.array([k for _, k, _ in mixed], np.float32)

@@ -10,8 +10,12 @@ _CAPITALS = bytes(range(65, 91))
 
 
 def _byte_table(breaks: bytes) -> bytes:
-    """Maps word breaks to zero, A-Z to a-z and every other byte to itself."""
+    """Maps word breaks to zero, A-Z to a-z and every other byte to itself.
+
+    Where NUL is no break, it becomes 0xFF, a byte that UTF-8 never uses.
+    """
     table = bytearray(range(256))
+    table[0] = 0xFF
     for b in _CAPITALS:
         table[b] = b + 32
     for b in breaks:

@@ -57,6 +57,21 @@ def test_near_duplicates_share_a_component(docs, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_nul_is_part_of_a_word_and_large_groups_hold_together(spark):
+    rng = np.random.default_rng(12)
+    base = [f"w{i}" for i in rng.integers(0, 5000, 200)]
+    texts = ["a\0b c d", "a b c d"]
+    for i in range(150):  # every text differs from its neighbours in one word, from far ones in many
+        base[i] = f"new{i}"
+        texts += [" ".join(base)] * (1 + i % 3)
+    texts += [" ".join(f"x{i}" for i in rng.integers(0, 5000, 200)), "a\0b c d"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in near_duplicates(rows, shingle=3, percent=90).collect()}
+    assert [found[i].n_shingles for i in (0, 1)] == [1, 2]
+    last = len(texts) - 1
+    assert [found[i].component_id for i in range(len(texts))] == [0, 1, *[2] * (last - 3), last - 1, 0]
+
+
 def test_one_row_of_each_group_stays(spark, texts):
     a, b, c, d = texts[3:7]
     rows = [(5, a), (5, a), (None, b), (None, c), (9, c), (2, d), (1, d), (None, None), (7, "")]
