@@ -7,14 +7,19 @@ on how the files are split for reading.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import collapse_edges
+from linkrank.operators import saved_state
 from linkrank.operators.iterate import run_rank_loop
+from linkrank.operators.ranking import attach_urls
 from linkrank.plans.pipeline import rank_pages
-from linkrank.session import scratch_dir
+from linkrank.session import path_exists, scratch_dir
 from linkrank.sources import graph_text
+from linkrank.sources.ranking_text import write_ranking
 
 DAMPING = 0.85
 ITERATIONS = 5
@@ -102,6 +107,47 @@ def rank_dump_files(spark: SparkSession, root: str, output: str | None = None) -
     return res.ranking
 
 
+def rank_submitted_runs(
+    spark: SparkSession, root: str, rank_runs: DataFrame, urls: DataFrame, output: str, overwrite: bool = False
+) -> DataFrame:
+    """Rank the pooled links of all well-formed files once per submitted run.
+
+    ``rank_runs`` gives each run's ``damping``, ``max_iter`` and ``min_diff``; ``urls`` ``(id, url)`` is a
+    source of its own, node lines are not used. Returns ``(run_id, id, url, rank, iteration)``.
+
+    Under ``output``: ``<run_id>/ranking`` with lines ``rank<TAB>url`` in descending order,
+    ``<run_id>/trace`` with the total change of each iteration, and a fresh folder in ``reports`` with the
+    runs refused for their settings and the files set aside, each with the reason. A run's output must not
+    exist unless ``overwrite`` is set, which replaces that run's folders only. All this is checked before
+    anything is ranked.
+    """
+    settings = saved_state.valid_run_settings(rank_runs)
+    # Run names and settings are configuration, a handful of rows.
+    names = sorted(r.run_id for r in settings.select("run_id").collect())
+    for name in names:
+        if "/" in name or name in ("", ".", "..", "reports"):
+            raise ValueError(f"{name!r} cannot name a folder")
+        if not overwrite and path_exists(spark, f"{output}/{name}"):
+            raise FileExistsError(f"{output}/{name} exists; pass overwrite=True to replace it")
+    lines = _lines(spark, root)
+    report = f"{output}/reports/{uuid.uuid4().hex[:12]}"
+    saved_state.valid_runs(rank_runs).where("NOT valid").select("run_id", "reason").write.parquet(f"{report}/refused-runs")
+    graph_text.check_graph_files(lines).where("NOT ok").select("file", "first_bad_line").write.parquet(f"{report}/bad-files")
+    res = run_rank_loop(
+        spark,
+        collapse_edges(graph_text.union_graph_files(lines)),
+        damping="damping",
+        keys=["damping"],
+        runs=settings.select("run_id", "damping", "max_iter", "min_diff"),
+    )
+    ranking = attach_urls(res.ranks.select("run_id", "id", "rank", "iteration"), urls)
+    mode = "overwrite" if overwrite else "errorifexists"
+    for name in names:
+        write_ranking(ranking.where(F.col("run_id") == name), f"{output}/{name}/ranking", mode)
+        res.trace.where(F.col("run_id") == name).select("iteration", "delta").write.mode(mode).parquet(f"{output}/{name}/trace")
+    return ranking.select("run_id", "id", "url", "rank", F.col("iteration").cast("int"))
+
+
 def rank_each_dump_file(spark: SparkSession, root: str) -> DataFrame:
     """Rank every well-formed file as its own graph: ``(dump_file, id, url, rank, iteration)``.
 

@@ -4,6 +4,8 @@ Output folder layout (nothing else in it is touched)::
 
     <output>/ranks0, ranks1, ...   each computed iteration's state, id<TAB>rank<TAB>o1,o2
     <output>/ranking               rank<TAB>url lines, descending rank, ties by id
+    <output>/trace                 (iteration, delta) of every update, as Parquet
+    <output>/unresolved            ids of ranked pages without a URL, as Parquet
 
 With ``overwrite=False`` the job refuses to start when ``ranking`` or ``ranks0`` exists;
 with ``overwrite=True`` it replaces only the folders it writes. Older, higher
@@ -81,4 +83,7 @@ def rank_pages(
     ranking = attach_urls(ranks, urls, on_missing="error" if strict_urls else "null").select("id", "url", "rank")
     write_ranking(ranking, ranking_path, mode)
     unresolved = ranks.join(urls.where(F.col("url").isNotNull()), "id", "left_anti").select("id")
+    # Both stay with the ranking: how it converged, and which pages it could not name.
+    res.trace.write.mode(mode).parquet(f"{output.rstrip('/')}/trace")
+    unresolved.write.mode(mode).parquet(f"{output.rstrip('/')}/unresolved")
     return RankPagesResult(ranking, res.trace, unresolved, res.steps, output)

@@ -120,11 +120,14 @@ def check_graph_files(lines: DataFrame) -> DataFrame:
 
 
 def _strict(value: Column, ok: Column, what: str) -> Column:
-    """``value``, or a failure naming the file and line when ``ok`` is false."""
+    """``value``, or a failure naming the file and line of a ``what`` line for which ``ok`` is false.
+
+    The section is part of the expression: Spark may evaluate it before other sections are filtered out.
+    """
     message = F.concat(
         F.lit(f"malformed {what} line in file "), F.col("file"), F.lit(" at line "), F.col("line_no").cast("string")
     )
-    return F.when(ok, value).otherwise(F.raise_error(message))
+    return F.when((F.col("section") == what) & ~ok, F.raise_error(message)).otherwise(value)
 
 
 def read_nodes(lines: DataFrame, strict: bool = True) -> DataFrame:
@@ -147,9 +150,7 @@ def read_edges(lines: DataFrame, strict: bool = True) -> DataFrame:
     """``(file, line_no, src, dst)`` for edge lines, at most ``M`` per file.
 
     Lines past the edge section are ignored and fewer than ``M`` edge lines is accepted.
-    ``strict`` fails naming the file and line of a malformed edge line (the test sits in
-    the same expression as the section filter's output, so ignored lines never trigger
-    it); otherwise malformed lines are skipped.
+    ``strict`` fails naming the file and line of a malformed edge line; otherwise malformed lines are skipped.
     """
     edges = sectioned_lines(lines).where(F.col("section") == "edge")
     f = _fields(F.col("line"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import scratch_dir
+
 
 def qualified_root(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` as file-source metadata reports it."""
@@ -39,6 +41,10 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_row"),
         )
     )
+    # Stored once: the text is read a single time, and the positions can't change between uses.
+    stored = scratch_dir(spark, "text-lines")
+    raw.write.parquet(stored)
+    raw = spark.read.schema(raw.schema).parquet(stored)
     blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
