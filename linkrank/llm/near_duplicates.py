@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
 from linkrank.llm.word_hashes import BY_SPACE, batched, hash_words, mix
-from linkrank.session import scratch_dir
+from linkrank.session import remove_own_tree, scratch_dir
 
 _SKETCH = 1024
 _BLOCK = 4096
@@ -225,10 +225,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     null id. Ids must be unique. Long texts count in full; an empty table gives no rows.
     """
     spark = documents.sparkSession
+    written: list[str] = []
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         path = scratch_dir(spark, name)
         df.write.parquet(path)
+        written.append(path)
         return spark.read.parquet(path)
 
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -273,6 +275,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         are verified whose nodes are still apart. Components found earlier count as one node, so a
         large group shrinks to one before further links are looked at.
         """
+        before = len(written)
         sets = sets_in(pairs)
         left, right = (F.col("component").alias(f"{c}_top") for c in "ab")
         for columns in (*choices, ["a", "b"]):
@@ -286,6 +289,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             joined = components(linked(chosen, sets).select(F.col("a_top").alias("a"), F.col("b_top").alias("b")))
             joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
             tops = saved(tops.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+        # Only the last table of components is read again.
+        for path in written[before:-1]:
+            remove_own_tree(spark, path)
         return tops
 
     to_pivots = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
