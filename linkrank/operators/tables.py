@@ -1,9 +1,8 @@
-"""Persistent keyed tables updated by merging batches (upserts).
+"""The crawl's persistent tables: current page URLs, link sightings, distinct link rows and in-link counts.
 
-A table lives in a folder of numbered versions ``<root>/v=<n>``; a merge reads the
-current version, combines it with the batch by key and writes the next version, so a
-reader never sees a half-merged table and a failed merge leaves the old version
-current. Merges are associative and commutative, so batches may arrive in any order.
+Each is a merged table (``merged_table``). Batches may come in any order and size, and each ``merge_*``
+returns the table as it then is. ``delivery`` names a writer and numbers its batch, so that a batch which is
+delivered again changes nothing.
 """
 
 from __future__ import annotations
@@ -11,78 +10,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import list_names
+from linkrank.operators import merged_table
 
-DELIVERY_KEY = ["src", "dst", "anchor", "seen_at", "ingested_at"]
+LINK_COLUMNS = ["src", "dst", "anchor", "seen_at", "ingested_at"]
+Delivery = tuple[str, int] | None
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in list_names(spark, root) if n.startswith("v=") and n[2:].isdigit())
+def merge_current_urls(spark: SparkSession, root: str, batch: DataFrame, delivery: Delivery = None) -> DataFrame:
+    """Upsert declarations ``(page_id, url, decl_seq, declared_at)``: one row per page.
 
+    A page's row is replaced only by a declaration with a higher ``decl_seq``;
+    ``versions`` counts all declarations seen.
+    """
 
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest version of the table at ``root``, or None when there is none yet."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    def combine(rows: DataFrame) -> DataFrame:
+        latest = F.max_by("latest", F.col("latest.decl_seq")).alias("latest")
+        return rows.groupBy("page_id").agg(latest, F.sum("versions").alias("versions"))
 
+    declared = batch.select("page_id", F.struct("decl_seq", "url", "declared_at").alias("latest"), F.lit(1).cast("long").alias("versions"))
+    merged_table.merge(spark, root, declared, ["page_id"], combine, delivery=delivery)
+    return merged_table.read(spark, root)
 
-def _commit(spark: SparkSession, root: str, merged: DataFrame) -> DataFrame:
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 0
-    path = f"{root}/v={nxt}"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
 
+def current_urls_view(table: DataFrame) -> DataFrame:
+    """``(page_id, url, declared_at, versions)`` of the URL table."""
+    return table.select("page_id", "latest.url", "latest.declared_at", "versions")
 
-def url_versions(web_nodes: DataFrame) -> DataFrame:
-    """A batch of declarations reduced to one row per page (the partial merge state)."""
-    latest = F.max_by(F.struct("decl_seq", "url", "declared_at"), F.col("decl_seq"))
-    return web_nodes.groupBy("page_id").agg(latest.alias("latest"), F.count(F.lit(1)).alias("versions"))
 
+def merge_distinct_links(spark: SparkSession, root: str, batch: DataFrame, delivery: Delivery = None) -> DataFrame:
+    """One row per distinct full link row (nulls equal) with ``copies``, how often it arrived."""
+    rows = batch.select(*LINK_COLUMNS, F.lit(1).cast("long").alias("copies"))
+    merged_table.merge(spark, root, rows, LINK_COLUMNS, _add_copies, delivery=delivery)
+    return merged_table.read(spark, root)
 
-def merge_current_urls(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Upsert declarations ``(page_id, url, decl_seq, declared_at)`` into the URL table.
 
-    A page's row is replaced only by a declaration with a higher ``decl_seq``;
-    ``versions`` counts all declarations seen. Returns the new current version.
+def _add_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LINK_COLUMNS).agg(F.sum("copies").alias("copies"))
+
+
+def merge_link_observations(spark: SparkSession, root: str, batch: DataFrame, delivery: Delivery = None) -> DataFrame:
+    """Upsert link sightings: one row per ``(src, dst)``.
+
+    Columns: first_seen, last_seen, sightings (all rows) and deliveries_distinct. The distinct deliveries lie
+    beside the pairs in the same buckets, which keeps their count exact across batches. Rows without a
+    target are not links and are skipped.
     """
-    incoming = url_versions(batch)
-    existing = current_version(spark, root)
-    if existing is not None:
-        incoming = incoming.unionByName(existing.select("page_id", "latest", "versions"))
-    merged = incoming.groupBy("page_id").agg(
-        F.max_by("latest", F.col("latest.decl_seq")).alias("latest"), F.sum("versions").alias("versions")
-    )
-    return _commit(spark, root, merged)
 
+    def pairs(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src", "dst").agg(
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.sum("copies").alias("sightings"),
+            F.count(F.lit(1)).alias("deliveries_distinct"),
+        )
 
-def current_urls_view(table: DataFrame) -> DataFrame:
-    """``(page_id, url, declared_at, versions)`` of a URL table version."""
-    return table.select("page_id", "latest.url", "latest.declared_at", F.col("versions").cast("long"))
+    rows = batch.where("dst IS NOT NULL").select(*LINK_COLUMNS, F.lit(1).cast("long").alias("copies"))
+    merged_table.merge(spark, root, rows, ["src", "dst"], _add_copies, pairs, delivery)
+    return merged_table.read(spark, root, "summary")
 
 
-def merge_link_observations(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Upsert link sightings into the table of distinct deliveries with their counts.
+def merge_in_link_counts(spark: SparkSession, root: str, batch: DataFrame, delivery: Delivery = None) -> DataFrame:
+    """``in_links`` and ``last_seen`` of every page that a link points to (``id``)."""
 
-    The table is keyed by the full delivery (``src, dst, anchor, seen_at,
-    ingested_at``; nulls equal), which keeps distinct counts exact across batches.
-    Rows without a target are not links and are skipped. Returns the new version.
-    """
-    incoming = batch.where(F.col("dst").isNotNull()).groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("n"))
-    existing = current_version(spark, root)
-    if existing is not None:
-        incoming = incoming.unionByName(existing)
-    merged = incoming.groupBy(*DELIVERY_KEY).agg(F.sum("n").alias("n"))
-    return _commit(spark, root, merged)
-
-
-def link_observations_view(table: DataFrame) -> DataFrame:
-    """``(src, dst, first_seen, last_seen, sightings, deliveries_distinct)`` per pair."""
-    return table.groupBy("src", "dst").agg(
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.sum("n").cast("long").alias("sightings"),
-        F.count(F.lit(1)).alias("deliveries_distinct"),
-    )
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.sum("in_links").alias("in_links"), F.max("last_seen").alias("last_seen"))
+
+    rows = batch.where("dst IS NOT NULL").selectExpr("dst AS id", "1L AS in_links", "seen_at AS last_seen")
+    merged_table.merge(spark, root, rows, ["id"], combine, delivery=delivery)
+    return merged_table.read(spark, root)

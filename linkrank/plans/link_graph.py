@@ -107,10 +107,9 @@ def current_page_urls(spark: SparkSession, tables_dir: str, table: str | None =
 
 
 def link_observations_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Merge the link rows into the per-pair observation table and return its view."""
+    """Merge the link rows into the table of sightings per pair and return it."""
     root = table or scratch_dir(spark, "link-observations")
-    merged = tables.merge_link_observations(spark, root, _links(spark, tables_dir))
-    return tables.link_observations_view(merged)
+    return tables.merge_link_observations(spark, root, _links(spark, tables_dir))
 
 
 def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 Sources are Parquet folders read as file streams (new files are new micro-batches, in
 arrival order). Every query keeps its progress in a checkpoint folder, so a stopped
-query resumes where it left off. Sinks are idempotent per micro-batch: a batch writes
-its output under ``batch=<id>`` with overwrite, so a batch replayed after a failure
-replaces its own earlier output instead of adding to it.
+query resumes where it left off, and a micro-batch replayed after a failure changes nothing.
 
-Aggregating streams write *changelogs*: per batch, the keys whose aggregate changed with
-their current values (``update`` output mode, state kept by Spark's state store). The
-current table is the latest value per key, which the ``*_table`` readers compute.
+Links, in-link counts and page URLs are merged into stored tables (``operators.tables``), so
+no state is kept for ever in the stream. Daily counts write *changelogs*: per batch, the days
+whose count changed with their current values; the current table is the latest value per day.
 """
 
 from __future__ import annotations
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from linkrank.operators import merged_table, tables
 from linkrank.session import path_exists
 
-LINK_COLUMNS = ["src", "dst", "anchor", "seen_at", "ingested_at"]
 LATE_AFTER = "2 hours"
 
 
@@ -68,43 +66,56 @@ def _read_changelog(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
-# --- link dedupe -------------------------------------------------------------------
+# --- merged tables -----------------------------------------------------------------
+
+
+def _merge_into(merge: Callable[..., DataFrame], feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch into the table, each once, also when it is repeated after a failure."""
+
+    def sink(batch: DataFrame, number: int) -> None:
+        merge(batch.sparkSession, table, batch, (checkpoint, number))
+
+    return _start(feed, sink, checkpoint, mode="append")
+
+
+def _read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    rows = merged_table.read(spark, table)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def dedupe_links(links: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Count arrivals of every distinct full link row; a repeat only raises ``copies``.
+    """Keep one row per distinct full link row; a repeat only raises its ``copies``.
 
-    Keys are all five columns (nulls equal). The state store holds one count per
-    distinct row; each batch appends the rows it touched with their running count.
+    Rows are equal if all five columns are (nulls equal).
     """
-    counts = links.groupBy(*LINK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return _start(counts, batch_writer(table), checkpoint)
+    return _merge_into(tables.merge_distinct_links, links, table, checkpoint)
 
 
 def deduped_link_table(spark: SparkSession, table: str) -> DataFrame:
-    """One row per distinct link row with ``copies`` (the latest running count)."""
-    log = _read_changelog(
-        spark,
-        table,
-        "src bigint, dst bigint, anchor string, seen_at timestamp, ingested_at timestamp, copies bigint",
+    """One row per distinct link row with ``copies``."""
+    return _read_merged(
+        spark, table, "src bigint, dst bigint, anchor string, seen_at timestamp, ingested_at timestamp, copies bigint"
     )
-    return log.groupBy(*LINK_COLUMNS).agg(F.max("copies").alias("copies"))
-
-
-# --- in-link counts ----------------------------------------------------------------
 
 
 def count_in_links(links: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Running ``in_links`` and ``last_seen`` per target page (null targets ignored)."""
-    counts = links.where(F.col("dst").isNotNull()).groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("in_links"), F.max("seen_at").alias("last_seen")
-    )
-    return _start(counts, batch_writer(table), checkpoint)
+    return _merge_into(tables.merge_in_link_counts, links, table, checkpoint)
 
 
 def in_link_table(spark: SparkSession, table: str) -> DataFrame:
-    log = _read_changelog(spark, table, "id bigint, in_links bigint, last_seen timestamp")
-    return log.groupBy("id").agg(F.max("in_links").alias("in_links"), F.max("last_seen").alias("last_seen"))
+    return _read_merged(spark, table, "id bigint, in_links bigint, last_seen timestamp")
+
+
+def upsert_page_urls(declarations: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the declaration with the highest ``decl_seq`` per page, whatever the order of arrival."""
+    return _merge_into(tables.merge_current_urls, declarations, table, checkpoint)
+
+
+def page_url_table(spark: SparkSession, table: str) -> DataFrame:
+    """``(page_id, url, decl_seq)``: the winning declaration per page."""
+    schema = "page_id bigint, latest struct<decl_seq:bigint,url:string,declared_at:timestamp>, versions bigint"
+    return _read_merged(spark, table, schema).select("page_id", "latest.url", "latest.decl_seq")
 
 
 # --- daily on-time counts ----------------------------------------------------------
@@ -159,31 +170,3 @@ def daily_link_table(spark: SparkSession, out: str) -> DataFrame:
         F.coalesce(F.col("on_time"), F.lit(0)).cast("long").alias("on_time"),
         F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"),
     )
-
-
-# --- page URL upserts --------------------------------------------------------------
-
-
-def upsert_page_urls(declarations: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the declaration with the highest ``decl_seq`` per page, across batches.
-
-    The state store holds one winning declaration per page (``max_by`` on
-    ``decl_seq``), so arrival order does not matter; each batch appends the pages whose
-    winner or count changed.
-    """
-    latest = declarations.groupBy("page_id").agg(
-        F.max_by(F.struct("decl_seq", "url", "declared_at"), F.col("decl_seq")).alias("latest"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return _start(latest, batch_writer(table), checkpoint)
-
-
-def page_url_table(spark: SparkSession, table: str) -> DataFrame:
-    """``(page_id, url, decl_seq)``: the winning declaration per page."""
-    log = _read_changelog(
-        spark,
-        table,
-        "page_id bigint, latest struct<decl_seq:bigint,url:string,declared_at:timestamp>, versions bigint",
-    )
-    best = log.groupBy("page_id").agg(F.max_by("latest", F.col("latest.decl_seq")).alias("latest"))
-    return best.select("page_id", "latest.url", "latest.decl_seq")

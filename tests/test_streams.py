@@ -29,9 +29,9 @@ def test_dedupe_counts_every_arrival(spark, feed_dir, workdir):
     stream = feeds.read_feed(spark, folder, links.schema, "*.parquet", max_files=1)
     feeds.run_to_end(feeds.dedupe_links(stream, f"{workdir}/t", f"{workdir}/c"))
     got = feeds.deduped_link_table(spark, f"{workdir}/t")
-    want = links.groupBy(*feeds.LINK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    want = links.groupBy(*tables.LINK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert len(os.listdir(f"{workdir}/t")) >= 4
+    assert len(os.listdir(f"{workdir}/t/log")) >= 4
 
 
 def test_restart_from_checkpoint_adds_nothing(spark, feed_dir, workdir):
