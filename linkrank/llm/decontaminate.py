@@ -74,11 +74,11 @@ class _Pieces:
 
 
 class Finder:
-    """Searches texts for items. ``items`` maps ids to texts; those without words are ignored."""
+    """Searches texts for items, given as pairs of id and text; those with under ``least_words`` words are ignored."""
 
-    def __init__(self, items: dict[int, str], tolerance: float) -> None:
-        hashes, first = hash_words(list(items.values()), BY_LETTER)
-        found = [(k, hashes[a:b]) for k, a, b in zip(items, first, first[1:]) if b > a]
+    def __init__(self, items: list[tuple[int, str]], tolerance: float, least_words: int = 1) -> None:
+        hashes, first = hash_words([text for _, text in items], BY_LETTER)
+        found = [(k, hashes[a:b]) for (k, _), a, b in zip(items, first, first[1:]) if b - a >= max(least_words, 1)]
         self.ids, self.words = [k for k, _ in found], [w for _, w in found]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.most = (tolerance * self.sizes).astype(np.int64)
@@ -121,13 +121,21 @@ class Finder:
 
 
 def matches(
-    text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", tolerance: float = 0.15, most_words: int = 5_000_000
+    text: Column,
+    benchmark: DataFrame,
+    id_col: str = "item_id",
+    text_col: str = "text",
+    tolerance: float = 0.15,
+    least_words: int = 5,
+    most_words: int = 5_000_000,
 ) -> Column:
     """The benchmark items found in each text: an array of item_id, edits, start and end.
 
     An item is found where at most ``tolerance`` of its words were edited. Positions count words;
     ``start`` assumes a copy of the item's length. Case and punctuation are ignored. Null or
-    empty texts hold nothing, and null, empty or repeated items change nothing.
+    empty texts hold nothing, and null, empty or repeated items change nothing. Items with fewer than
+    ``least_words`` words are left out, as such a text stands in many documents by chance. Items that
+    share an id are all looked for, and the best match counts.
     ``benchmark`` is sent to every task, and more than ``most_words`` words raise an error: search
     for a larger one in parts.
     """
@@ -135,11 +143,11 @@ def matches(
     size = items.agg(F.sum(F.length(text_col))).first()[0] or 0
     if size > 6 * most_words:
         raise ValueError(f"the benchmark has {size} characters; search for it in parts")
-    by_id = {r[0]: r[1] for r in items.select(F.col(id_col).cast("long"), text_col).collect()}
+    wanted = [tuple(r) for r in items.select(F.col(id_col).cast("long"), text_col).distinct().collect()]
     names = ("item_id", "edits", "start", "end")
 
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = Finder(by_id, tolerance)
+        finder = Finder(wanted, tolerance, least_words)
         for batch in batches:
             texts = batch.tolist()
             found = [f for part in batched(texts) for f in finder.find(texts[part])]

@@ -44,14 +44,32 @@ BOILERPLATE_WORDS = set(
     "popup promo promoted related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Words that say where or in what form an element stands. Beside them a boilerplate word is the element's name.
+LAYOUT_WORDS = set(
+    "area bar block bottom box button buttons column container content feed footer form group header icons inline inner item items "
+    "left line link links list mid middle outer panel post posts right row section slot stories tags thread title top unit wrap wrapper".split()
+)
 CONTENT_WORDS = set("article body content entry main post story text".split())
 
 #: A word after one of these names something that an element has or is about, not what it is.
 QUALIFIERS = set("category has no tag with without".split())
 
+#: Blocks with at most this score are boilerplate whatever surrounds them.
+CLEAR = -8.0
+
 _WORDS = re.compile(r"[a-z]+|\s+")
 
 
+def _boilerplate_names(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether one of an element's names says nothing but which kind of boilerplate it is.
+
+    ``comments-area`` does, ``share-price`` does not.
+    """
+    names = " ".join(value.lower() for name, value in attrs if value and name in ("class", "id", "role")).split()
+    words = [set(re.findall("[a-z]+", name)) for name in names]
+    return any(w & BOILERPLATE_WORDS and w <= BOILERPLATE_WORDS | LAYOUT_WORDS for w in words)
+
+
 def _named(attrs: list[tuple[str, str | None]]) -> set[str]:
     """The words in class, id and role that say what an element is."""
     found = set()
@@ -74,6 +92,8 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
         # One entry for each element: number of the one around it, name, what class, id and role call it.
         self.elements: list[tuple[int, str, set[str]]] = [(0, "", set())]
+        # Elements with a name that only says which kind of boilerplate they are.
+        self.plainly_named: set[int] = set()
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -99,7 +119,8 @@ class _Blocks(HTMLParser):
         """What every element says about the text in it.
 
         The innermost element with evidence counts, but boilerplate holds no content. Pages often name
-        a wrapper of everything after one of its parts, so words don't count around the main text.
+        a wrapper of everything after one of its parts, so words don't count around the main text. Inside an
+        article or main element, names may tell what the text is about, so there only plain names count.
         """
         wrappers, found, inside = self._around_main_text(), [0.0], [False]
         for i, (parent, tag, named) in enumerate(self.elements[1:], 1):
@@ -109,7 +130,8 @@ class _Blocks(HTMLParser):
             if tag in CONTROLS:
                 own = -12.0
             if named and i not in wrappers and tag not in ("html", "body"):
-                if named & BOILERPLATE_WORDS - ({"header"} if inside[parent] else set()):
+                words = named & BOILERPLATE_WORDS - ({"header"} if inside[parent] else set())
+                if words and (i in self.plainly_named or not inside[parent]):
                     own = min(own, -12.0)
                 elif named & CONTENT_WORDS:
                     own = max(own, 3.0) if own >= 0 else own
@@ -138,6 +160,8 @@ class _Blocks(HTMLParser):
         _, around, number, hidden = self.open[-1]
         element = len(self.elements)
         self.elements.append((around, tag, _named(attrs) if attrs else set()))
+        if attrs and _boilerplate_names(attrs):
+            self.plainly_named.add(element)
         self.open.append((tag, element, element if tag in BLOCKS else number, hidden or tag in HIDDEN))
         self.links += tag == "a"
 
@@ -177,7 +201,7 @@ class _Blocks(HTMLParser):
 def block_score(text: str, evidence: float, linked: int) -> float:
     """The classifier: above zero for content, below zero for boilerplate."""
     words = text.count(" ") + 1
-    return evidence + min(2.0, words / 20) - 0.4 - (4.0 if 2 * linked > len(text) else 0.0)
+    return evidence + min(2.0, words / 20) - (4.4 if 2 * linked > len(text) else 0.0)
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -227,12 +251,14 @@ def main_text(html: str | None, neighbour: float = 0.5, sibling: float = 0.5) ->
     parser = _Blocks()
     parser.feed(html)
     blocks = parser.finish()
+    scores = [block_score(text, evidence, linked) for text, evidence, _, linked in blocks]
     edges, last = [(i, i + 1, neighbour) for i in range(len(blocks) - 1)], {}
     for i, (_, _, parent, _) in enumerate(blocks):
         if parent in last:
             edges.append((last[parent], i, sibling))
         last[parent] = i
-    content = minimum_cut([block_score(text, evidence, linked) for text, evidence, _, linked in blocks], edges)
+    # Clear boilerplate says nothing about what stands beside it.
+    content = minimum_cut(scores, [e for e in edges if (scores[e[0]] <= CLEAR) == (scores[e[1]] <= CLEAR)])
     return "\n".join(b[0] for b, keep in zip(blocks, content) if keep)
 
 

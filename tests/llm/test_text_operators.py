@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections import Counter
 
@@ -100,7 +101,7 @@ def test_items_are_found_wherever_their_edits_lie(size, where):
         kinds = rng.integers(0, 3, size)
         copy = [[["new"], [], [w, "new"]][kinds[i]] if i in at else [w] for i, w in enumerate(words)]
         texts.append(" ".join(["before"] * 30 + sum(copy, []) + ["after"] * 30))
-    found = decontaminate.Finder({i: " ".join(words) for i, words in items.items()}, 0.15).find(texts)
+    found = decontaminate.Finder([(i, " ".join(words)) for i, words in items.items()], 0.15).find(texts)
     assert [[m[0] for m in f] for f in found] == [[i] for i in items]
     assert all(m[1] <= most for f in found for m in f)
 
@@ -202,6 +203,41 @@ def test_wrappers_named_after_a_part_keep_the_main_text(before, after):
     assert pages.main_text(before + text + after) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><p>We closed the shop today.</p></body>",
+        "<p>We closed the shop today.</p>",
+        "<nav><a href=x>Home</a></nav><p>We closed the shop today.</p><footer>(c) Some Body</footer>",
+        '<main><h2>Shares</h2><p class="share-price">We closed the shop today.</p></main>',
+        '<article><section class="comments-on-the-budget">We closed the shop today.</section><div class="comments-area">First!</div></article>',
+    ],
+)
+def test_short_texts_stay(page):
+    assert pages.main_text(page).removeprefix("Shares\n") == "We closed the shop today."
+
+
+def test_the_cut_is_the_cheapest_labelling():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n = int(rng.integers(1, 8))
+        scores = rng.integers(-6, 7, n).astype(float).tolist()
+        edges = [(a, b, float(rng.integers(1, 5))) for a in range(n) for b in range(a) if rng.random() < 0.5]
+
+        def cost(kept):
+            wrong = sum(abs(s) for s, k in zip(scores, kept) if k != (s > 0))
+            return wrong + sum(c for a, b, c in edges if kept[a] != kept[b])
+
+        assert cost(pages.minimum_cut(scores, edges)) == min(map(cost, itertools.product([False, True], repeat=n)))
+
+
+def test_items_with_one_id_are_all_found_and_single_words_are_not(spark):
+    docs = spark.createDataFrame([(1, "yes " + SENTENCE), (2, "yes"), (3, "x " + SENTENCE[::-1])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, SENTENCE), (7, SENTENCE[::-1]), (8, "yes")], "item_id long, text string")
+    hits = docs.select("doc_id", F.inline(decontaminate.matches(F.col("text"), items))).collect()
+    assert [(r.doc_id, r.item_id) for r in hits] == [(1, 7), (3, 7)]
+
+
 def test_an_article_keeps_its_heading():
     page = '<header class="header"><p>Site</p></header><article><header class="entry-header"><h1>Head</h1></header><p>One two</p></article>'
     assert pages.main_text(page) == "Head\nOne two"
