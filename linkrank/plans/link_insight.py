@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.urls import url_host
 from linkrank.operators import variants
 from linkrank.operators.graph import link_rows
+from linkrank.operators.hubs import hubs_and_authorities as hub_scores
 from linkrank.operators.link_rank import ranks_after
 from linkrank.operators.ranking import current_urls
 from linkrank.operators.reach import click_depths
@@ -77,6 +78,11 @@ def rank_merged_duplicates(spark: SparkSession, tables_dir: str, mapping: str |
     )
 
 
+def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's score as a guide to good pages and as a page that good guides link to."""
+    return hub_scores(spark, link_rows(_web_links(spark, tables_dir)))
+
+
 def rank_stability_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the best 10, 100 and 1000 pages change between iterations 1 to 50."""
     return variants.top_k_stability(spark, link_rows(_web_links(spark, tables_dir)), [10, 100, 1000], DAMPING, 50)
@@ -192,3 +198,18 @@ SELECT src AS id, count(*) AS out_links, count(*) / any_value(n)::DOUBLE AS shar
   ceil(count(*) * 200 / any_value(n)::DOUBLE)::BIGINT AS partitions
 FROM l, t GROUP BY src HAVING count(*) * 200 > any_value(n)
 """
+
+HUBS_AND_AUTHORITIES_SQL = (
+    """WITH edges AS MATERIALIZED (SELECT src, dst, count(*) AS n FROM web_links WHERE dst IS NOT NULL GROUP BY src, dst),
+h0 AS (SELECT DISTINCT src AS id, 1.0::DOUBLE AS s FROM edges)"""
+    + "".join(
+        f""",
+a{k} AS MATERIALIZED (SELECT dst AS id, sum(n * s) AS s FROM edges JOIN h{k - 1} ON id = src GROUP BY dst),
+g{k} AS MATERIALIZED (SELECT src AS id, sum(n * s) AS s FROM edges JOIN a{k} ON id = dst GROUP BY src),
+h{k} AS MATERIALIZED (SELECT id, s / (SELECT sqrt(sum(s * s)) FROM g{k}) AS s FROM g{k})"""
+        for k in range(1, 21)
+    )
+    + """
+SELECT id, coalesce(h20.s, 0) AS hub, coalesce(a20.s / (SELECT sqrt(sum(s * s)) FROM a20), 0) AS authority FROM h20 FULL JOIN a20 USING (id)
+"""
+)

@@ -18,6 +18,7 @@ JOBS = [
     (link_insight.click_depth, link_insight.CLICK_DEPTH_SQL),
     (link_insight.trusted_rank, link_insight.TRUSTED_RANK_SQL),
     (link_insight.rank_merged_duplicates, link_insight.RANK_MERGED_DUPLICATES_SQL),
+    (link_insight.hubs_and_authorities, link_insight.HUBS_AND_AUTHORITIES_SQL),
     (link_insight.rank_sources, link_insight.RANK_SOURCES_SQL),
     (link_insight.host_dangling_mass, link_insight.HOST_DANGLING_MASS_SQL),
     (link_insight.hot_source_report, link_insight.HOT_SOURCE_REPORT_SQL),
