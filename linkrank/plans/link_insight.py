@@ -16,6 +16,7 @@ from linkrank.operators.hubs import hubs_and_authorities as hub_scores
 from linkrank.operators.link_rank import ranks_after
 from linkrank.operators.ranking import current_urls
 from linkrank.operators.reach import click_depths
+from linkrank.operators.related import related_pages as pages_with_common_linkers
 from linkrank.operators.search_index import anchor_words, write_search_index
 from linkrank.plans.link_ranking import DAMPING, ITERATIONS, unrolled_ranks_sql
 from linkrank.plans.tables import read_table
@@ -83,6 +84,11 @@ def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hub_scores(spark, link_rows(_web_links(spark, tables_dir)))
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of pages that largely the same pages link to, to suggest similar pages."""
+    return pages_with_common_linkers(spark, link_rows(_web_links(spark, tables_dir)))
+
+
 def rank_stability_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the best 10, 100 and 1000 pages change between iterations 1 to 50."""
     return variants.top_k_stability(spark, link_rows(_web_links(spark, tables_dir)), [10, 100, 1000], DAMPING, 50)
@@ -192,6 +198,13 @@ SELECT host, count(*) AS pages, count(*) FILTER (WHERE dangling) AS dangling_pag
 FROM h GROUP BY host
 """
 
+RELATED_PAGES_SQL = """
+WITH l AS (SELECT DISTINCT src, dst FROM web_links WHERE dst IS NOT NULL), s AS (SELECT dst, count(*) AS n FROM l GROUP BY dst),
+c AS (SELECT a.dst AS id, b.dst AS related_id, count(*) AS common FROM l a JOIN l b ON a.src = b.src AND a.dst < b.dst GROUP BY ALL)
+SELECT id, related_id, common, common / (x.n + y.n - common)::DOUBLE AS similarity
+FROM c JOIN s x ON x.dst = id JOIN s y ON y.dst = related_id WHERE common >= 3 AND 2 * common >= x.n + y.n - common
+"""
+
 HOT_SOURCE_REPORT_SQL = """
 WITH l AS (SELECT src FROM web_links WHERE dst IS NOT NULL), t AS (SELECT count(*) AS n FROM l)
 SELECT src AS id, count(*) AS out_links, count(*) / any_value(n)::DOUBLE AS share,

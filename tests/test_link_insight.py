@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import search_index, variants
 from linkrank.operators.reach import click_depths
+from linkrank.operators.related import related_pages
 from linkrank.plans import link_insight
 from rank_helpers import as_dict, links_df
 from sql_oracle import compare
@@ -19,6 +22,7 @@ JOBS = [
     (link_insight.trusted_rank, link_insight.TRUSTED_RANK_SQL),
     (link_insight.rank_merged_duplicates, link_insight.RANK_MERGED_DUPLICATES_SQL),
     (link_insight.hubs_and_authorities, link_insight.HUBS_AND_AUTHORITIES_SQL),
+    (link_insight.related_pages, link_insight.RELATED_PAGES_SQL),
     (link_insight.rank_sources, link_insight.RANK_SOURCES_SQL),
     (link_insight.host_dangling_mass, link_insight.HOST_DANGLING_MASS_SQL),
     (link_insight.hot_source_report, link_insight.HOT_SOURCE_REPORT_SQL),
@@ -60,11 +64,27 @@ def test_click_depths_follow_long_paths_one_way(spark):
     assert as_dict(click_depths(spark, links_df(spark, chain), starts), value="depth") == want
 
 
+@pytest.mark.parametrize("least,percent", [(1, 34), (3, 50), (2, 100)])
+def test_related_pages_equal_all_comparisons(spark, least, percent):
+    rng = random.Random(5)
+    # Page 0 links to every page. Some pages have the same linkers, some all but one.
+    groups = [rng.sample(range(1, 30), rng.randint(1, 8)) for _ in range(12)]
+    linkers = {100 + i: {0, *groups[i % 12][i // 12 % 2 :]} for i in range(40)}
+    found = related_pages(spark, links_df(spark, [(s, d) for d, ss in linkers.items() for s in ss] * 2), least, percent).collect()
+    want = {}
+    for a, b in itertools.combinations(linkers, 2):
+        common, either = len(linkers[a] & linkers[b]), len(linkers[a] | linkers[b])
+        if common >= least and 100 * common >= percent * either:
+            want[a, b] = (common, common / either)
+    assert len(found) == len(want) and {(r.id, r.related_id): (r.common, r.similarity) for r in found} == want
+
+
 def test_no_links(spark):
     none = links_df(spark, [])
     trusted = spark.createDataFrame([(2,)], "id bigint")
     assert variants.trusted_ranks(spark, none, trusted).count() == 0
     assert variants.rank_sources(spark, none).count() == 0
+    assert related_pages(spark, none).count() == 0
     assert variants.top_k_stability(spark, none, [10], updates=2).count() == 0
 
 
