@@ -131,7 +131,9 @@ def _features(texts: DataFrame, shingle: int) -> DataFrame:
                     continue
                 wide = parity_sketch(s)
                 rows.append((doc_id, len(s), _node(s), fold(wide, _SKETCH // 8).tobytes(), wide))
-            yield pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "wide"]).astype({"node": "Int64"})
+            described = pd.DataFrame(rows, columns=["id", "n", "node", "sketch", "wide"], dtype=object)
+            # Columns stay as they are: with a null among them, large integers would be rounded.
+            yield described.astype({"node": "Int64"})
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInPandas(describe, f"id {kind}, n long, node long, sketch binary, wide binary")

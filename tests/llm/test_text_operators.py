@@ -73,6 +73,14 @@ def test_nul_is_part_of_a_word_and_large_groups_hold_together(spark):
     assert [found[i].component_id for i in range(len(texts))] == [0, 1, *[2] * (last - 3), last - 1, 0]
 
 
+def test_texts_without_words_do_not_part_near_duplicates(docs, texts):
+    alone = {r.doc_id: r.component_id for r in near_duplicates(docs.where("length(text) > 1"), shingle=3, percent=90).collect()}
+    # In one batch with empty texts, whose sets have no name.
+    together = {r.doc_id: r.component_id for r in near_duplicates(docs.coalesce(1), shingle=3, percent=90).collect()}
+    assert together == alone | {i: i for i, t in enumerate(texts) if len(t or "") < 2}
+    assert together[6] == 3
+
+
 def test_one_row_of_each_group_stays(spark, texts):
     a, b, c, d = texts[3:7]
     rows = [(5, a), (5, a), (None, b), (None, c), (9, c), (2, d), (1, d), (None, None), (7, "")]
