@@ -37,6 +37,11 @@ def edges_of(spark, root):
     return sorted((r.src, r.dst) for r in graph_text.read_edges(graph_text.read_graph_lines(spark, root)).collect())
 
 
+def test_a_page_with_very_many_links_reads_back(spark, workdir):
+    state = spark.range(1).selectExpr("id", "1.0D AS rank", "sequence(1L, 50000L) AS outlinks")
+    assert read_rank_state(spark, write_rank_state(state, workdir, 1)).collect() == state.collect()
+
+
 def test_sample_file_sections(spark, workdir):
     root = write_files(workdir, {"g/sample.txt": sample_file()})
     lines = graph_text.read_graph_lines(spark, root)
