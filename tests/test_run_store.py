@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import run_store
+from linkrank.operators import run_store, saved_state
 from linkrank.operators.link_rank import rank_links
 from linkrank.plans import dump_files, saved_runs
 from linkrank.session import list_names
@@ -25,6 +25,15 @@ def first_states(spark):
     return spark.createDataFrame(rows, "run_id string, iteration int, id bigint, rank double, outlinks array<bigint>")
 
 
+def test_truncated_lines_of_unfinished_iterations_are_not_parsed(spark):
+    # Lines made up for the test; the last one broke off while it was written.
+    lines = [("a", 1, "1\t0.5\t2,3"), ("a", 1, "2\t0.5\t"), ("a", 2, "1\t0.5\t2,")]
+    snapshots = spark.createDataFrame(lines, "run_id string, iteration int, line string")
+    commits = spark.createDataFrame([("a", 1)], "run_id string, iteration int")
+    states = saved_state.latest_states(snapshots, commits)
+    assert sorted(r.dst for r in states.select(F.explode("outlinks").alias("dst")).collect()) == [2, 3]
+
+
 def test_stopped_runs_go_on_from_their_own_saves(spark, workdir):
     states, store = first_states(spark), f"{workdir}/store"
     short = spark.createDataFrame([("a", 0.85, 2, 0.0), ("b", 0.5, 0, 0.0)], SETTINGS)
