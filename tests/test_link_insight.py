@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import search_index, variants
+from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.reach import click_depths
 from linkrank.operators.related import related_pages
 from linkrank.plans import link_insight
@@ -105,3 +106,11 @@ def test_groups_take_the_address_up_to_its_first_space(spark):
     assert groups == {1: (1, a), 2: (1, a), 3: (3, None), 4: (4, None), 5: (5, "http://A.example/"), 6: (6, None)}
     merged = variants.merged_ranks(spark, links, variants.page_groups(links, urls), updates=1)
     assert {r.id: (r.pages, round(r.rank, 6)) for r in merged.where(F.col("id") < 4).collect()} == {1: (2, 0.716667), 3: (1, 0.433333)}
+
+
+def test_hub_scores_do_not_depend_on_how_links_are_spread(spark):
+    links = spark.createDataFrame([(1, i) for i in range(2, 9)] + [(i, 9) for i in range(1, 8)] + [(1, 2)], "src bigint, dst bigint")
+    whole, spread = ({r.id: (r.hub, r.authority) for r in hubs_and_authorities(spark, links, 3, n).collect()} for n in (100, 2))
+    assert whole.keys() == spread.keys()
+    for page, scores in whole.items():
+        assert spread[page] == pytest.approx(scores)
