@@ -125,7 +125,7 @@ def converged_ranks(
         step = 0
         while step < max_iter:
             for _ in range(CONVERGING_UPDATES):
-                state = rank_update(state, graph, damping)
+                state = rank_update(state, graph, damping, last_change=True)
             seen = Observation()
             measured = state.observe(
                 seen,

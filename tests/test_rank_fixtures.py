@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rank_helpers import as_dict, links_df
 from linkrank.operators.graph import collapse_edges, initial_state
-from linkrank.operators.iterate import run_rank_loop
+from linkrank.operators.iterate import chunk_graph, rank_update, run_rank_loop
 from linkrank.operators.link_rank import rank_links
 from linkrank.operators.step import rank_step, rank_delta
 
@@ -169,3 +169,12 @@ def test_chained_updates_equal_single_ones(spark):
     one = as_dict(rank_links(spark, links_df(spark, SAMPLE), 0.85, 7, 0.0).ranks)
     chained = as_dict(rank_links(spark, links_df(spark, SAMPLE), 0.85, 7, 0.0, steps_per_write=3).ranks)
     assert one.keys() == chained.keys() and all(close(one[p], chained[p], 1e-12) for p in one)
+
+
+def test_chained_updates_broadcast_no_ranks(spark):
+    graph = chunk_graph(spark, collapse_edges(links_df(spark, [(1, 2), (2, 1), (2, 3)])))
+    try:
+        state = rank_update(rank_update(graph.first_state(), graph, 0.85), graph, 0.85)
+        assert "Broadcast" not in state._jdf.queryExecution().executedPlan().toString()
+    finally:
+        graph.release()
