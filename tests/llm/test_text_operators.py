@@ -78,7 +78,7 @@ def test_texts_without_words_do_not_part_near_duplicates(docs, texts):
     # In one batch with empty texts, whose sets have no name.
     together = {r.doc_id: r.component_id for r in near_duplicates(docs.coalesce(1), shingle=3, percent=90).collect()}
     assert together == alone | {i: i for i, t in enumerate(texts) if len(t or "") < 2}
-    assert together[6] == 3
+    assert together[9] == together[12] == 3
 
 
 def test_one_row_of_each_group_stays(spark, texts):
