@@ -23,6 +23,7 @@ Sets are compared by 64-bit hashes of shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,6 +62,7 @@ class Bands:
 
     def __init__(self, percent: int) -> None:
         self.percent, self.upper = percent, [1]
+        self._groups: list[tuple[int, int]] = []
 
     def _next(self) -> None:
         self.upper.append((self.upper[-1] + 1) * 100 // self.percent)
@@ -75,17 +77,32 @@ class Bands:
             self._next()
         return (100 - self.percent) * 2 * self.upper[band] // (100 + self.percent)
 
+    def groups(self, band: int) -> tuple[int, int]:
+        """How many groups must not agree at most, and how many more there are.
+
+        There are more of the latter than groups with an empty part in the smallest sets that the band
+        is compared with, or half as many as of the former if that is out of reach.
+        """
+        while len(self._groups) <= band:
+            at = len(self._groups)
+            needed = self.differing(at) // 2
+            spare, smallest = 1 + needed // 16, self.upper[max(at - 2, 0)]
+            while spare < needed // 2 and 2 * (needed + spare) * math.exp(-smallest / (2 * (needed + spare))) > spare:
+                spare += 1
+            self._groups.append((needed, spare))
+        return self._groups[band]
+
 
 def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
     """The set's signatures for its own size band and the next.
 
-    A group may have an empty part, which many sets share. As ``spare`` groups more than needed
-    must agree, empty parts are left out unless that many groups have one.
+    A group may have an empty part, which very many sets share. As ``spare`` groups more than needed
+    must agree, the empty parts of all but that many groups are still enough: those of the first
+    ``spare - 1`` groups that have one are left out.
     """
     out, own = [], bands.of(len(elements))
     for band in (own, own + 1):
-        needed = bands.differing(band) // 2
-        spare = 1 + needed // 16
+        needed, spare = bands.groups(band)
         parts = 2 * (needed + spare)
         which = (elements % np.uint64(parts)).astype(np.int64)
         sums, counts = np.zeros(parts, np.uint64), np.bincount(which, minlength=parts)
@@ -93,9 +110,8 @@ def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
         labels = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
         found = mix(sums + labels * np.uint64(0xD6E8FEB86659FD93))
         empty = counts == 0
-        if (empty[::2] | empty[1::2]).sum() < spare:
-            found = found[~empty]
-        out.append(found)
+        first = (empty[::2] | empty[1::2]).cumsum() < spare
+        out.append(found[~(empty & first.repeat(2))])
     return np.concatenate(out)
 
 
@@ -301,15 +317,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     tops = merged(nodes.select("node", F.col("node").alias("component")), plausible, ["b"], ["a_top", "b_top"])
     open_rows = (
         shared.select("sig", "node")
-        .join(tops.join(nodes.select("node", "n", "sketch"), "node"), "node")
+        .join(tops, "node")
         .withColumn("m", F.count(F.lit(1)).over(by_signature))
         .withColumn("least", F.min("component").over(by_signature))
         .withColumn("most", F.max("component").over(by_signature))
         .where("least != most")
     )
     blocks = F.ceil(F.col("m") / _BLOCK).cast("int")
+    # The sketches, much larger than the rest, only join the rows that are left.
     cells = (
         open_rows.withColumn("mine", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        .join(nodes.select("node", "n", "sketch"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("sig", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "other", "node", "component", "n", "sketch")
         .repartition("sig", "low", "high")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
-from linkrank.llm.near_duplicates import near_duplicates
+from linkrank.llm.near_duplicates import Bands, near_duplicates, signatures
 from linkrank.llm.repeats import remove_repeats
 
 SENTENCE = "the quick brown fox jumps over the lazy dog while nine calm birds watch from an old red barn near a river"
@@ -81,6 +81,27 @@ def test_texts_without_words_do_not_part_near_duplicates(docs, texts):
     assert together[9] == together[12] == 3
 
 
+def test_unlike_sets_share_few_signatures():
+    rng, bands = np.random.default_rng(7), Bands(80)
+    for size in (300, 900, 2900):
+        sets = [rng.integers(0, 2**63, size).astype(np.uint64) for _ in range(60)]
+        every = np.concatenate([np.unique(signatures(s, bands)) for s in sets])
+        _, counts = np.unique(every, return_counts=True)
+        assert (counts * (counts - 1) // 2).sum() < 60
+
+
+def test_like_sets_share_a_signature():
+    rng, bands = np.random.default_rng(8), Bands(80)
+    for size in (*range(1, 60), 300, 900, 2900):
+        for _ in range(10):
+            a = rng.integers(0, 2**63, size).astype(np.uint64)
+            cut = rng.integers(0, size // 9 + 1)
+            b = np.concatenate([a[cut:], rng.integers(0, 2**63, rng.integers(0, size // 9 + 1)).astype(np.uint64)])
+            both = size - cut
+            if 100 * both >= 80 * (size + len(b) - both):
+                assert np.intersect1d(signatures(a, bands), signatures(b, bands)).size
+
+
 def test_one_row_of_each_group_stays(spark, texts):
     a, b, c, d = texts[3:7]
     rows = [(5, a), (5, a), (None, b), (None, c), (9, c), (2, d), (1, d), (None, None), (7, "")]
