@@ -30,10 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import PATTERN
+from linkrank.llm.word_hashes import batched
 
 SEEK_FRAME, SEEK_END, IDS_FRAME = 0x184D2A5E, 0x8F92EAB1, 0x184D2A50
 _ENTRY = np.dtype([("size", "<u4"), ("content", "<u4"), ("check", "<u4")])
 _MANIFEST = "path string, task int, file int, first_id long, last_id long, n_docs long, n_tokens long"
+# Characters of the texts that are encoded together.
+_BATCH = 8_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -47,16 +50,22 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Remembered(dict):
-    """Results of a function by its argument. It is emptied when full, so its memory is bounded."""
+    """Results of a function by its argument, about ``most`` at a time.
 
-    def __init__(self, compute: Callable[[str], bytes], most: int = 600_000) -> None:
+    When half of them are new, the older half is dropped, except for what was asked for since. So
+    frequent arguments stay, however many rare ones come between.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], most: int = 1_000_000) -> None:
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.most:
+        if 2 * len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.compute(key)
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
         return value
 
 
@@ -85,11 +94,16 @@ class TextEncoder:
 
         def word_ids(word: str) -> bytes:
             tokens = model.tokenize(word.encode().decode("latin-1").translate(letters))
-            return np.asarray([t.id for t in tokens], "<u4").tobytes()
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
         ids = _Remembered(word_ids).__getitem__
+
+        def later_ids(part: str) -> bytes:
+            # Letters after a space are one word.
+            return ids(" " + part) if part.isalpha() else b"".join(map(ids, words(" " + part)))
+
         self.first = _Remembered(lambda part: b"".join(map(ids, words(part))))
-        self.later = _Remembered(lambda part: b"".join(map(ids, words(" " + part))))
+        self.later = _Remembered(later_ids)
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, without special tokens around the text."""
@@ -98,6 +112,31 @@ class TextEncoder:
         parts = self._cuts.split(text) if self._wide_gap.search(text) else text.split(" ")
         return self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:]))
 
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. Every different part of the texts is looked up once a batch."""
+        for part in batched(texts, _BATCH):
+            yield from self._encode_batch(texts[part])
+
+    def _encode_batch(self, texts: list[str]) -> list[bytes]:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        whole = {i: self(t) for i, t in enumerate(texts) if self._wide_gap.search(t) or any(a in t for a in self.added)}
+        split = pc.split_pattern(pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.large_string()), " ")
+        offsets = split.offsets.to_numpy()
+        parts = split.values.dictionary_encode()
+        # The first part of a text has no space before it, so it has an entry of its own.
+        codes = parts.indices.to_numpy().astype(np.int64)
+        codes[offsets[:-1]] = len(parts.dictionary) + np.arange(len(texts))
+        entries = [*map(self.later.__getitem__, parts.dictionary.to_pylist())]
+        entries += map(self.first.__getitem__, split.values.take(pa.array(offsets[:-1])).to_pylist())
+        lengths = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+        begins, counts = np.cumsum(lengths) - lengths, lengths[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        where = np.repeat(begins[codes] - ends[:-1], counts) + np.arange(ends[-1])
+        ids, cuts = np.frombuffer(b"".join(entries), "<u4")[where], ends[offsets].tolist()
+        return [whole[i] if i in whole else ids[a:b].tobytes() for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
@@ -164,12 +203,12 @@ def write(
         from pyarrow import fs
 
         files, root = fs.FileSystem.from_uri(folder)
-        encode, end = _encoder(tokenizer), struct.pack("<I", end_id)
+        encode, end = _encoder(tokenizer).encode_all, struct.pack("<I", end_id)
         task, written, writer = TaskContext.get().partitionId(), [], None
         for batch in batches:
-            for doc_id, text in zip(batch["id"].tolist(), batch["text"]):
+            for doc_id, ids in zip(batch["id"].tolist(), encode(batch["text"].tolist())):
                 writer = writer or _Writer(files, f"{root}/{uuid.uuid4().hex}.tokens.zst")
-                writer.add(doc_id, encode(text) + end)
+                writer.add(doc_id, ids + end)
                 if writer.size > file_size:
                     written.append(writer.close())
                     writer = None

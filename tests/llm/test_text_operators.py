@@ -316,3 +316,20 @@ def test_added_tokens_have_their_own_ids():
     for text in ("One two<|endoftext|>three  four", "<|endoftext|>", "<|endoftext|> <|endoftext|>\n", "One <|endoftext> two"):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encode("<|endoftext|>"), "<u4").tolist() == [50256]
+
+
+def test_texts_encoded_together_have_the_tokenizers_ids():
+    """Different gaps, first parts and empty texts in one batch, and the marker of an added token."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["", "one two two", " two", "1one 2two it's that.\nAnd", "a  b", "a \n b ", "x<|endoftext|> y", "Schön 漢字 two", "two"]
+    whole = Tokenizer.from_file(path)
+    wanted = [np.asarray(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(token_files.TextEncoder(path).encode_all(texts)) == wanted
+
+
+def test_frequent_words_stay_remembered_among_rare_ones():
+    computed = []
+    known = token_files._Remembered(lambda word: computed.append(word) or word.encode(), most=20)
+    for i in range(100):
+        assert known["often"] == b"often" and known[f"rare{i}"] == f"rare{i}".encode()
+    assert computed.count("often") == 1
