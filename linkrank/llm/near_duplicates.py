@@ -11,12 +11,13 @@ Large groups of copies don't make all their pairs:
 
 1. texts with equal sets count as one node;
 2. in a first pass each node is paired with the smallest node of every signature it shares;
-3. only nodes of different components so far are paired further. Signatures shared by very
-   many nodes are compared in blocks, which run as separate tasks.
+3. only nodes of different components so far are compared further. Those that may be similar are
+   gathered in clusters by one link a node, and compared on their whole sets there. Signatures and
+   clusters of very many nodes are compared in blocks, which run as separate tasks.
 
 Parity sketches with about a bit for every element rule out most pairs that differ in too many
-elements. The others are verified on their whole sets, the likeliest first: once two components have
-met, the remaining pairs between their nodes need no more verifying.
+elements. The others are verified on their whole sets: once two components have met, the remaining
+pairs between their nodes need no more verifying.
 
 Sets are compared by 64-bit hashes of shingles.
 """
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
@@ -37,6 +38,8 @@ from linkrank.session import remove_own_tree, scratch_dir
 
 _SKETCH = 1024
 _BLOCK = 4096
+# Elements of all sets in a block whose whole sets are compared.
+_BLOCK_ELEMENTS = 2_000_000
 
 
 def shingle_sets(texts: list[str], length: int) -> Iterator[np.ndarray]:
@@ -177,42 +180,95 @@ def _signatures(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return signed.select(F.explode("signatures").alias("sig"), "node")
 
 
-def _candidates(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in the same cell, of different components, that the sketches don't rule out."""
-
-    def compare(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        node, group, n = (rows[c].to_numpy(np.int64) for c in ("node", "component", "n"))
-        side, other = rows["mine"].to_numpy(), rows["other"].to_numpy()
-        bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-        for i in range(len(rows)):
-            rest = slice(i + 1, None)
-            far = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            close = far * (100 + percent) <= (100 - percent) * (n[rest] + n[i])
-            # Within one block every pair is new; between two, only pairs across them are.
-            close &= (group[rest] != group[i]) & ((side[rest] != side[i]) | (side[i] == other[i]))
-            hit = np.flatnonzero(close) + i + 1
-            if len(hit):
-                yield np.minimum(node[hit], node[i]), np.maximum(node[hit], node[i])
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, seen = None, set()
-        for batch in batches:
-            rows = batch if left is None else pd.concat([left, batch], ignore_index=True)
-            cell = rows[["sig", "low", "high"]].to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]).any(axis=1)]))
-            left = rows.iloc[starts[-1] :]
-            yield from found(rows, starts.tolist(), seen)
-        if left is not None:
-            yield from found(left.reset_index(drop=True), [0, len(left)], seen)
+def _far(bits: np.ndarray, i: int) -> np.ndarray:
+    """In how many bits each later sketch differs from sketch ``i``."""
+    return np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(axis=1, dtype=np.int64)
+
+
+def _cells(rows: DataFrame, key: str, blocks: Column, columns: list[str]) -> DataFrame:
+    """Rows of each ``key`` dealt into blocks, and each pair of blocks brought together as one cell."""
+    return (
+        rows.withColumn("blocks", blocks.cast("int"))
+        .withColumn("mine", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.col(key).alias("key"), F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), *columns)
+        .repartition("key", "low", "high")
+        .sortWithinPartitions("key", "low", "high")
+    )
+
 
-    def found(rows: pd.DataFrame, starts: list[int], seen: set) -> Iterator[pd.DataFrame]:
-        new = [p for a, b in zip(starts, starts[1:]) if b - a > 1 for x, y in compare(rows.iloc[a:b]) for p in zip(x.tolist(), y.tolist()) if p not in seen]
-        if len(seen) > 500_000:
-            seen.clear()
-        seen.update(new)
-        yield pd.DataFrame(sorted(set(new)), columns=["a", "b"], dtype="int64")
+def _by_cell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one cell at a time."""
+    left: list[pd.DataFrame] = []
+    for batch in batches:
+        cell = batch[["key", "low", "high"]].to_numpy()
+        starts = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()] if len(batch) else []
+        for a, b in zip(starts, [*starts[1:], len(batch)]):
+            if left and (left[0][["key", "low", "high"]].iloc[0].to_numpy() != cell[a]).any():
+                yield pd.concat(left, ignore_index=True)
+                left = []
+            left.append(batch.iloc[a:b])
+    if left:
+        yield pd.concat(left, ignore_index=True)
 
-    return cells.mapInPandas(pairs, "a long, b long")
+
+def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all nodes of a cell whose sketches allow them to be similar.
+
+    Only nodes of different components are compared. A group of nodes gets one link a node, not all its pairs.
+    """
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        top: dict[int, int] = {}
+
+        def find(node: int) -> int:
+            while (above := top.get(node, node)) != node:
+                top[node] = node = top.get(above, above)
+            return node
+
+        for rows in _by_cell(batches):
+            node, component, n = (rows[c].to_numpy(np.int64) for c in ("node", "component", "n"))
+            bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+            group, new = np.arange(len(rows)), []
+            for i in range(len(rows) - 1):
+                close = _far(bits, i) * (100 + percent) <= (100 - percent) * (n[i + 1 :] + n[i])
+                close &= (component[i + 1 :] != component[i]) & (group[i + 1 :] != group[i])
+                for j in (np.flatnonzero(close) + i + 1).tolist():
+                    if group[i] != group[j]:
+                        group[group == group[j]] = group[i]
+                        # Links that follow from those of earlier cells are left out.
+                        a, b = sorted((find(int(node[i])), find(int(node[j]))))
+                        if a != b:
+                            top[b] = a
+                            new.append((a, b))
+            if len(top) > 500_000:
+                top.clear()
+            if new:
+                yield pd.DataFrame(new, columns=["a", "b"], dtype="int64")
+
+    return cells.mapInPandas(connect, "a long, b long")
+
+
+def _links(cells: DataFrame, percent: int) -> DataFrame:
+    """Links between components, verified on whole sets, that connect all similar nodes of a cell."""
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _by_cell(batches):
+            component, n, sets = rows["component"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), rows["set"].tolist()
+            bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+            group, new = component.copy(), []
+            for i in range(len(rows) - 1):
+                close = _far(bits, i) * (100 + percent) <= (100 - percent) * (n[i + 1 :] + n[i])
+                for j in (np.flatnonzero(close & (group[i + 1 :] != group[i])) + i + 1).tolist():
+                    if group[i] != group[j]:
+                        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * both >= percent * (n[i] + n[j] - both):
+                            new.append((component[i], component[j]))
+                            group[group == group[j]] = group[i]
+            if new:
+                yield pd.DataFrame(new, columns=["a", "b"], dtype="int64")
+
+    return cells.mapInPandas(verify, "a long, b long")
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -286,6 +342,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             .select("a_top", "b_top")
         )
 
+    def joined_by(links: DataFrame, tops: DataFrame) -> DataFrame:
+        """Each node's component after joining those that the links connect."""
+        joined = components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        return saved(tops.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+
     def merged(tops: DataFrame, pairs: DataFrame, *choices: list[str]) -> DataFrame:
         """Each node's component after joining the components that links among ``pairs`` connect.
 
@@ -304,9 +365,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             )
             best = F.min_by(F.struct(*(F.col(c).alias(c) for c in ("a", "b", "a_top", "b_top"))), F.struct("apart", "a", "b"))
             chosen = apart.groupBy(columns).agg(best.alias("pair")).select("pair.*")
-            joined = components(linked(chosen, sets).select(F.col("a_top").alias("a"), F.col("b_top").alias("b")))
-            joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-            tops = saved(tops.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "components")
+            tops = joined_by(linked(chosen, sets).select(F.col("a_top").alias("a"), F.col("b_top").alias("b")), tops)
         # Only the last table of components is read again.
         for path in written[before:-1]:
             remove_own_tree(spark, path)
@@ -323,17 +382,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .withColumn("most", F.max("component").over(by_signature))
         .where("least != most")
     )
-    blocks = F.ceil(F.col("m") / _BLOCK).cast("int")
     # The sketches, much larger than the rest, only join the rows that are left.
-    cells = (
-        open_rows.withColumn("mine", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        .join(nodes.select("node", "n", "sketch"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("sig", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "other", "node", "component", "n", "sketch")
-        .repartition("sig", "low", "high")
-        .sortWithinPartitions("sig", "low", "high")
-    )
-    tops = merged(tops, saved(_plausible(_candidates(cells, percent).distinct(), nodes, percent), "pairs"), ["a_top", "b_top"])
+    sketched = open_rows.join(nodes.select("node", "n", "sketch"), "node")
+    cells = _cells(sketched, "sig", F.ceil(F.col("m") / _BLOCK), ["node", "component", "n", "sketch"])
+    # Nodes that may be similar end up in one cluster, where their whole sets are compared.
+    clusters = components(_neighbours(cells, percent)).select("node", F.col("component").alias("cluster"))
+    clusters = saved(clusters.join(nodes.select("id", "node", "n", "sketch"), "node").join(tops, "node"), "clusters")
+    sets = texts.join(clusters.select("id", "node"), "id").select("node", "text").mapInPandas(sets_of, "node long, set array<long>")
+    in_cluster = Window.partitionBy("cluster")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)).over(in_cluster) / _BLOCK), F.ceil(F.sum("n").over(in_cluster) / _BLOCK_ELEMENTS))
+    members = clusters.withColumn("n_blocks", blocks).join(sets, "node")
+    tops = joined_by(_links(_cells(members, "cluster", F.col("n_blocks"), ["component", "n", "sketch", "set"]), percent), tops)
     grouped = features.select("id", "n", "node").join(tops, "node", "left")
     group = F.coalesce("component", "node")
     smallest = grouped.where("node is not null").groupBy(group.alias("g")).agg(F.min("id").alias("component_id"))

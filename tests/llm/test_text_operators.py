@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+import linkrank.llm.near_duplicates as near_duplicates_module
 from linkrank.llm import bpe, decontaminate, licenses, pages, pii, quality, shards, token_files
 from linkrank.llm.near_duplicates import Bands, near_duplicates, signatures
 from linkrank.llm.repeats import remove_repeats
@@ -73,6 +74,38 @@ def test_nul_is_part_of_a_word_and_large_groups_hold_together(spark):
     assert [found[i].component_id for i in range(len(texts))] == [0, 1, *[2] * (last - 3), last - 1, 0]
 
 
+def test_near_copies_on_both_sides_of_the_threshold(spark, monkeypatch):
+    """Many pairs may be similar by their sketches, but a group gives less than a link a text."""
+    rng, made = np.random.default_rng(21), []
+    texts = []
+    for group in range(3):
+        base = [f"g{group}w{i}" for i in range(240)]
+        for _ in range(40):
+            words = list(base)
+            for i in rng.choice(240, rng.integers(3, 9), replace=False):
+                words[i] = f"new{rng.integers(0, 10**9)}"
+            texts.append(" ".join(words))
+    neighbours = near_duplicates_module._neighbours
+
+    def counted(cells, percent):
+        links = neighbours(cells.coalesce(1).sortWithinPartitions("key", "low", "high"), percent).persist()
+        made.append(links.count())
+        return links
+
+    monkeypatch.setattr(near_duplicates_module, "_neighbours", counted)
+    monkeypatch.setattr(near_duplicates_module, "_BLOCK", 16)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(rows).collect()}
+    sets = [set(zip(*(w[i:] for i in range(5)))) for w in map(str.split, texts)]
+    top = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and top[a] != top[b]:
+            low, high = sorted((top[a], top[b]))
+            top = [low if t == high else t for t in top]
+    assert found == dict(enumerate(top))
+    assert 0 < made[0] < len(texts)
+
+
 def test_texts_without_words_do_not_part_near_duplicates(docs, texts):
     alone = {r.doc_id: r.component_id for r in near_duplicates(docs.where("length(text) > 1"), shingle=3, percent=90).collect()}
     # In one batch with empty texts, whose sets have no name.
