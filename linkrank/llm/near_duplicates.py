@@ -198,18 +198,20 @@ def _cells(rows: DataFrame, key: str, blocks: Column, columns: list[str]) -> Dat
 
 
 def _by_cell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of one cell at a time."""
-    left: list[pd.DataFrame] = []
+    """The rows of one cell at a time; cells of one row have nothing to compare."""
+    left = None
     for batch in batches:
-        cell = batch[["key", "low", "high"]].to_numpy()
-        starts = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()] if len(batch) else []
-        for a, b in zip(starts, [*starts[1:], len(batch)]):
-            if left and (left[0][["key", "low", "high"]].iloc[0].to_numpy() != cell[a]).any():
-                yield pd.concat(left, ignore_index=True)
-                left = []
-            left.append(batch.iloc[a:b])
-    if left:
-        yield pd.concat(left, ignore_index=True)
+        rows = batch if left is None else pd.concat([left, batch], ignore_index=True)
+        if len(rows) == 0:
+            continue
+        cell = rows[["key", "low", "high"]].to_numpy()
+        starts = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()]
+        for a, b in zip(starts, starts[1:]):
+            if b - a > 1:
+                yield rows.iloc[a:b]
+        left = rows.iloc[starts[-1] :]
+    if left is not None and len(left) > 1:
+        yield left
 
 
 def _neighbours(cells: DataFrame, percent: int) -> DataFrame:
